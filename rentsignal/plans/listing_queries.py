@@ -237,7 +237,7 @@ UNION ALL SELECT source, row_id, 'label_unrecognized' FROM checked WHERE NOT rec
 
 # -- tags ------------------------------------------------------------------------
 
-NORM_EXPR = "list_transform(features, t -> replace(lower(t), '-', ''))"
+NORM_EXPR = "list_transform(features, lambda t: replace(lower(t), '-', ''))"
 
 
 def run_normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
