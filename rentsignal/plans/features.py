@@ -143,7 +143,7 @@ def featurize(listings: DataFrame, state: FeatureState, with_label: bool = False
         .cast("double")
         .alias("neighborhood"),
         *stateless_columns(),
-        *tags.multi_hot_columns(state.tags, "features", state.params.vocabulary_size),
+        *tags.multi_hot_columns(state.tags, "features"),
     )
     rows = attach_lookup(
         rows,
