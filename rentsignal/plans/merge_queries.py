@@ -46,13 +46,10 @@ def arrival_batch(received_at: F.Column) -> F.Column:
 
 
 def run_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fresh listings into the current table, one arrival batch at a time."""
+    """Merge the arriving fresh listings into the current table by row_id."""
     ws = Workspace.for_data(spark, data_dir, purpose="upsert")
     table = KeyedTable(spark, ws.path("current_rentals"))
-    fresh = read_fresh_rentals(spark, data_dir).withColumn("_batch", arrival_batch(F.col("received_at")))
-    batches = sorted(r[0] for r in fresh.select("_batch").distinct().collect())
-    for batch in batches:
-        table.merge(fresh.where(F.col("_batch") == batch).drop("_batch"))
+    table.merge(read_fresh_rentals(spark, data_dir))
     return table.read().select(*CURRENT_COLUMNS)
 
 
