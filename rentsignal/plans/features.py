@@ -50,8 +50,11 @@ class FeatureState:
     manager_codes: DataFrame  # manager_id, code
     manager_scores: DataFrame  # manager_id, score
     params: FeatureParams = FeatureParams()
+    managers: DataFrame | None = None  # manager_id, code, score
 
     def __post_init__(self):
+        if self.managers is None:
+            self.managers = self.manager_codes.join(self.manager_scores, "manager_id", "full_outer")
         self.tags = tags.vocabulary_tags(self.vocabulary)
         self.centres = geo.centres_of(self.kmeans)
         self.fallbacks = {
@@ -66,19 +69,27 @@ def fit_state(train: DataFrame, params: FeatureParams = FeatureParams()) -> Feat
     points = geo.in_box_points(train.select("longitude", "latitude"), params.box)
     kmeans = geo.fit_kmeans(points, params.k, params.max_iter, params.seed, params.tol)
     labelled = enc.attach_label(train)
+    counts = enc.class_counts(labelled, "manager_id")
+    n0, n1, n2 = F.col("n0"), F.col("n1"), F.col("n2")
+    managers = counts.select(
+        "manager_id",
+        enc.manager_code_expr(n0, n1, n2).alias("code"),
+        enc.mean_label_score(n0, n1, n2).alias("score"),
+    )
     return FeatureState(
         vocabulary=vocabulary,
         kmeans=kmeans,
         building_scores=enc.score_table(labelled, "building_id"),
-        manager_codes=enc.code_table(labelled, "manager_id"),
-        manager_scores=enc.score_table(labelled, "manager_id"),
+        manager_codes=managers.select("manager_id", "code"),
+        manager_scores=managers.select("manager_id", "score"),
         params=params,
+        managers=managers,
     )
 
 
 # -- persistence --------------------------------------------------------------
 
-STATE_PARTS = ("vocabulary", "kmeans", "building_score", "manager_code", "manager_score")
+STATE_PARTS = ("vocabulary", "kmeans", "building_score", "manager_code", "manager_score", "manager_lookup")
 
 
 def save_state(state: FeatureState, folder: str) -> None:
@@ -88,6 +99,7 @@ def save_state(state: FeatureState, folder: str) -> None:
     save_table(state.building_scores, f"{folder}/building_score")
     save_table(state.manager_codes, f"{folder}/manager_code")
     save_table(state.manager_scores, f"{folder}/manager_score")
+    save_table(state.managers, f"{folder}/manager_lookup")
 
 
 def load_state(spark: SparkSession, folder: str, params: FeatureParams = FeatureParams()) -> FeatureState:
@@ -99,6 +111,7 @@ def load_state(spark: SparkSession, folder: str, params: FeatureParams = Feature
         manager_codes=load_table(spark, f"{folder}/manager_code"),
         manager_scores=load_table(spark, f"{folder}/manager_score"),
         params=params,
+        managers=load_table(spark, f"{folder}/manager_lookup"),
     )
 
 
@@ -122,11 +135,6 @@ def stateless_columns() -> list:
     ]
 
 
-def manager_lookup(state: FeatureState) -> DataFrame:
-    """One manager table (code and score), so listings join on manager_id once."""
-    return state.manager_codes.join(state.manager_scores, "manager_id", "full_outer")
-
-
 def featurize(listings: DataFrame, state: FeatureState, with_label: bool = False) -> DataFrame:
     """The 35 slots of every valid listing, in slot order (plus ``label`` if asked).
 
@@ -147,7 +155,7 @@ def featurize(listings: DataFrame, state: FeatureState, with_label: bool = False
     )
     rows = attach_lookup(
         rows,
-        manager_lookup(state),
+        state.managers,
         "manager_id",
         "manager_id",
         {
