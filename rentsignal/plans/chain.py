@@ -48,6 +48,7 @@ UPSTREAM = {
     "transform_features": ["fit_features"],
     "train_and_evaluate": ["fit_features"],
     "score_listings": ["transform_features", "train_and_evaluate"],
+    "save_rebalanced_set": ["fit_features"],
 }
 
 
@@ -107,11 +108,25 @@ class Chain:
         write_libsvm(fresh, self.out("fresh_libsvm"))
         self.ws.complete("transform_features", self.ws.upstream_ids(UPSTREAM["transform_features"]))
 
+    def save_rebalanced_set(self) -> None:
+        """Write the rebalanced copies (keyed Parquet and LibSVM) for later training runs."""
+        p = self.params
+        copies = sampling.rebalance(self.table("train_features"), p.copies, p.low_rate, p.low_seed)
+        save_table(copies, self.out("rebalanced_copies"))
+        write_libsvm(self.table("rebalanced_copies"), self.out("rebalanced_libsvm"))
+        self.ws.complete("save_rebalanced_set", self.ws.upstream_ids(UPSTREAM["save_rebalanced_set"]))
+
     def rebalanced_split(self) -> DataFrame:
-        """Training copies with their side, from the saved training features."""
+        """Training copies with their side.
+
+        A rebalanced set saved from the current training features is read
+        as it is; otherwise the copies are drawn from the feature table.
+        """
         p = self.params
-        feats = self.table("train_features")
-        copies = sampling.rebalance(feats, p.copies, p.low_rate, p.low_seed)
+        if self.ws.is_current("save_rebalanced_set", UPSTREAM["save_rebalanced_set"]):
+            copies = self.table("rebalanced_copies")
+        else:
+            copies = sampling.rebalance(self.table("train_features"), p.copies, p.low_rate, p.low_seed)
         return sampling.split_copies(copies, p.train_rate, p.split_seed)
 
     def train_and_evaluate(self) -> None:

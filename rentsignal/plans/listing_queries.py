@@ -8,7 +8,7 @@ named after the tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentsignal.functions import columns as C
@@ -619,3 +619,46 @@ df AS (SELECT term, count(*)::BIGINT AS df FROM tf GROUP BY term)
 SELECT tf.row_id, tf.term, tf.tf, df.df,
        tf.tf * ln(((SELECT count(*) FROM docs) + 1.0)::DOUBLE / (df.df + 1.0)::DOUBLE) AS tfidf
 FROM tf JOIN df USING (term)"""
+
+
+# -- reports ---------------------------------------------------------------------------
+
+LEADERBOARD_SIZE = 20
+
+
+def manager_leaderboard(labelled: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The ``k`` managers whose training listings draw the most interest.
+
+    Ranked by score (mean label) descending, then by listing count
+    descending, then by manager_id; a top-k of one small aggregate.
+    """
+    counts = enc.class_counts(labelled, "manager_id")
+    n0, n1, n2 = F.col("n0"), F.col("n1"), F.col("n2")
+    table = counts.select(
+        "manager_id",
+        (n0 + n1 + n2).cast("bigint").alias("listings"),
+        "n0",
+        "n1",
+        "n2",
+        enc.mean_label_score(n0, n1, n2).alias("score"),
+        enc.manager_code_expr(n0, n1, n2).alias("code"),
+    )
+    top = table.orderBy(F.col("score").desc(), F.col("listings").desc(), F.col("manager_id").asc()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("listings").desc(), F.col("manager_id").asc())).cast("int")).select(
+        "rank", "manager_id", "listings", "n0", "n1", "n2", "score", "code"
+    )
+
+
+def run_manager_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 managers by mean interest label of their training listings."""
+    return manager_leaderboard(_labelled(spark, data_dir))
+
+
+MANAGER_LEADERBOARD_SQL = f"""WITH {COUNTS_CTE},
+board AS (
+    SELECT entity_id AS manager_id, (n0 + n1 + n2)::BIGINT AS listings, n0, n1, n2, score, code
+    FROM scored WHERE entity = 'manager'
+)
+SELECT (row_number() OVER (ORDER BY score DESC, listings DESC, manager_id COLLATE "C"))::INT AS rank,
+       manager_id, listings, n0, n1, n2, score, code
+FROM board ORDER BY score DESC, listings DESC, manager_id COLLATE "C" LIMIT 20"""

@@ -109,12 +109,14 @@ def run_read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_save_rebalanced_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rebalanced copies as LibSVM and read them back at width 35."""
-    chain, feats = _train_features(spark, data_dir)
-    copies = sampling.rebalance(feats)
-    path = chain.out("rebalanced_libsvm")
-    write_libsvm(copies, path)
-    return read_libsvm(spark, path)
+    """Write the rebalanced copies as LibSVM and read them back at width 35.
+
+    Later training runs of the same chain read the saved copies instead of
+    drawing new ones.
+    """
+    chain = Chain(spark, data_dir)
+    chain.run("save_rebalanced_set")
+    return read_libsvm(spark, chain.out("rebalanced_libsvm"))
 
 
 # -- the forest ---------------------------------------------------------------------------
@@ -214,3 +216,32 @@ def run_leak_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     mdl.save_forest(forest, ws.path("forest"))
     scored = mdl.predict(forest, load_table(spark, ws.path("holdout_features")), keep=["row_id", "label"])
     return mdl.evaluation_table(scored)
+
+
+# -- reports -----------------------------------------------------------------------------
+
+
+def neighborhood_interest(features: DataFrame) -> DataFrame:
+    """Per neighbourhood id: listings, class shares and price-per-unit median.
+
+    One partial aggregation over the feature table; the id 20 collects
+    every point outside the city box.
+    """
+    label = F.col("label")
+    agg = features.groupBy(F.col("neighborhood").cast("int").alias("neighborhood")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg((label == 0.0).cast("double")).alias("low_share"),
+        F.avg((label == 1.0).cast("double")).alias("medium_share"),
+        F.avg((label == 2.0).cast("double")).alias("high_share"),
+        F.avg("label").alias("mean_label"),
+        F.percentile_approx("price_per_unit", 0.5, 10000).alias("median_price_per_unit"),
+    )
+    return agg.select(
+        "neighborhood", F.col("listings").cast("bigint"), "low_share", "medium_share", "high_share", "mean_label", "median_price_per_unit"
+    )
+
+
+def run_neighborhood_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest mix and typical price per unit of every fitted neighbourhood."""
+    _, feats = _train_features(spark, data_dir)
+    return neighborhood_interest(feats)
