@@ -41,8 +41,8 @@ CURRENT_COLUMNS = [
 
 
 def arrival_batch(received_at: F.Column) -> F.Column:
-    """Arrival batch of a row: the month it was received, ``yyyy-MM``."""
-    return F.date_format(received_at, "yyyy-MM")
+    """Arrival batch of a row: the quarter it was received, ``yyyy-Qn``."""
+    return F.concat(F.year(received_at).cast("string"), F.lit("-Q"), F.quarter(received_at).cast("string"))
 
 
 def run_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ class IncrementalScorer:
 
 
 def run_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score fresh listings batch by batch (by arrival month), rescoring only each batch's row_ids."""
+    """Score fresh listings batch by batch (by arrival quarter), rescoring only each batch's row_ids."""
     scorer = IncrementalScorer(spark, data_dir)
     fresh = read_fresh_rentals(spark, data_dir).withColumn("_batch", arrival_batch(F.col("received_at")))
     for batch in sorted(r[0] for r in fresh.select("_batch").distinct().collect()):

@@ -50,14 +50,16 @@ class KeyedTable:
         """Merge ``batch`` (any columns of the table, same schema); returns touched buckets."""
         work_root(self.spark)
         incoming = latest_per_key(batch.withColumn(BUCKET, self.bucket_of(F.col(self.key))), self.key, self.order)
+        # The batch is computed once; the bucket list and the merge read the checkpoint.
+        incoming = incoming.checkpoint(eager=True)
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         if not touched:
             return []
         raw = self._raw()
+        merged = incoming
         if raw is not None:
             existing = raw.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-            incoming = latest_per_key(existing.unionByName(incoming), self.key, self.order)
-        merged = incoming.checkpoint(eager=True)
+            merged = latest_per_key(existing.unionByName(incoming), self.key, self.order).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
