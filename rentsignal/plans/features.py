@@ -93,13 +93,19 @@ STATE_PARTS = ("vocabulary", "kmeans", "building_score", "manager_code", "manage
 
 
 def save_state(state: FeatureState, folder: str) -> None:
-    """Write the vocabulary, centres and three lookups under ``folder``, replacing them."""
+    """Write the vocabulary, centres and lookups under ``folder``, replacing them.
+
+    The manager table is written once; the code and score lookups are
+    projections of the written table, so manager counts are aggregated once.
+    """
+    spark = state.vocabulary.sparkSession
     save_table(state.vocabulary.coalesce(1), f"{folder}/vocabulary")
     geo.save_kmeans(state.kmeans, f"{folder}/kmeans")
     save_table(state.building_scores, f"{folder}/building_score")
-    save_table(state.manager_codes, f"{folder}/manager_code")
-    save_table(state.manager_scores, f"{folder}/manager_score")
     save_table(state.managers, f"{folder}/manager_lookup")
+    managers = load_table(spark, f"{folder}/manager_lookup")
+    save_table(managers.select("manager_id", "code"), f"{folder}/manager_code")
+    save_table(managers.select("manager_id", "score"), f"{folder}/manager_score")
 
 
 def load_state(spark: SparkSession, folder: str, params: FeatureParams = FeatureParams()) -> FeatureState:
