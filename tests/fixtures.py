@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from rentsignal.sources.tables import FRESH_RENTALS_SCHEMA, RENTALS_SCHEMA
+from rentsignal.sources.tables import FRESH_RENTALS_SCHEMA, RENTAL_FILES_SCHEMA, RENTALS_SCHEMA
 
 RECEIVED = dt.datetime(2016, 7, 1, 12, 0, 0)
 
@@ -76,3 +76,36 @@ def fresh_rows(spark, rows):
             )
         )
     return spark.createDataFrame(out, FRESH_RENTALS_SCHEMA)
+
+
+# -- column files ----------------------------------------------------------------
+
+LANDED = dt.datetime(2025, 3, 1, 12, 0, 0)
+
+TRAIN_BODIES = {
+    "interest_level": '{"1": "low", "2": "medium", "3": "high"}',
+    "bathrooms": '{"1": 1, "2": 1.5, "3": 2}',
+    "bedrooms": '{"1": 0, "2": 2, "3": 3}',
+    "features": '{"1": ["Pre-War", "Elevator", "Elevator"], "2": [], "3": ["caf\\u00e9"]}',
+    # "3" is missing from price, so that row is dropped; "2" repeats, the later value wins
+    "price": '{"1": 2500, "2": 1000, "2": 3000}',
+    "description": '{"1": "Sunny  studio.", "2": "", "3": null}',
+    "photos": '{"1": ["a.jpg"], "2": [], "3": []}',
+    # "2" is missing from an address, which is allowed
+    "display_address": '{"1": "Elm Street", "3": "Oak Street"}',
+    "street_address": '{"1": "12 Elm Street", "3": "1 Oak"}',
+    "latitude": '{"1": 40.73, "2": 40.74, "3": 40.75}',
+    "longitude": '{"1": -73.99, "2": -73.98, "3": -73.97}',
+    "building_id": '{"1": "b1", "2": "0", "3": "b2"}',
+    "listing_id": '{"1": 6800001, "2": 6800002, "3": 6800003}',
+    "manager_id": '{"1": "m1", "2": "m1", "3": "m2"}',
+    "created": '{"1": "2016-06-24 07:54:24", "2": "2016-04-01 00:00:00", "3": "2016-12-31 23:59:59"}',
+}
+
+
+def files_frame(spark, drops):
+    rows = []
+    for drop_id, split, bodies in drops:
+        for attribute, body in bodies.items():
+            rows.append((f"rent/drops/{drop_id}/{split}/{split}_{attribute}.json", drop_id, split, attribute, LANDED, body))
+    return spark.createDataFrame(rows, RENTAL_FILES_SCHEMA)

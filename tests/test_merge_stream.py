@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import fresh_rows
+from fixtures import TRAIN_BODIES, files_frame, fresh_rows
 from oracle_helpers import spark_rows
 from rentsignal.operators.rows import current_rows
 from rentsignal.plans import io_queries as io
@@ -123,3 +123,26 @@ def test_current_rows_pick_latest(spark, data_root):
     assert cur.count() == fresh.select("row_id").distinct().count()
     latest = fresh.groupBy("row_id").agg(F.max("received_at").alias("received_at"))
     assert cur.join(latest, ["row_id", "received_at"], "left_anti").count() == 0
+
+
+def test_stream_ingest_updates_rows_when_late_files_land(spark, tmp_path):
+    early = {k: v for k, v in TRAIN_BODIES.items() if k not in ("display_address", "price")}
+    late = {k: TRAIN_BODIES[k] for k in ("display_address", "price")}
+    data_dir = tmp_path / "data"
+    landing = data_dir / "rental_files.parquet"
+    landing.mkdir(parents=True)
+
+    def land(bodies, name):
+        files_frame(spark, [(0, "train", bodies)]).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / name))
+        for part in (tmp_path / name).glob("*.parquet"):
+            shutil.copy(part, landing / f"{name}-{part.name}")
+
+    land(early, "early")
+    assert st.run_stream_ingest_column_files(spark, str(data_dir)).count() == 0  # price has not landed yet
+    land(late, "late")
+    rows = {r["row_id"]: r for r in st.run_stream_ingest_column_files(spark, str(data_dir)).collect()}
+    assert set(rows) == {"1", "2"}
+    assert rows["1"]["display_address"] == "Elm Street" and rows["2"]["price"] == 3000.0
+    batch = spark_rows(io.run_ingest_column_files(spark, str(data_dir)))
+    cols = io.run_ingest_column_files(spark, str(data_dir)).columns
+    assert spark_rows(st.run_stream_ingest_column_files(spark, str(data_dir)).select(*cols)) == batch
