@@ -10,6 +10,7 @@ reproduces the training features exactly.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,20 @@ class FeatureState:
     def __post_init__(self):
         if self.managers is None:
             self.managers = self.manager_codes.join(self.manager_scores, "manager_id", "full_outer")
-        self.tags = tags.vocabulary_tags(self.vocabulary)
-        self.centres = geo.centres_of(self.kmeans)
-        self.fallbacks = {
+
+    @cached_property
+    def tags(self) -> list[str]:
+        """Vocabulary tags in rank order."""
+        return tags.vocabulary_tags(self.vocabulary)
+
+    @cached_property
+    def centres(self) -> list[tuple[float, float]]:
+        return geo.centres_of(self.kmeans)
+
+    @cached_property
+    def fallbacks(self) -> dict[str, float | None]:
+        """Score of an unseen building or manager: the mean of that table's scores."""
+        return {
             "building": enc.fallback_value(self.building_scores),
             "manager": enc.fallback_value(self.manager_scores),
         }
