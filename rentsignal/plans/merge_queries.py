@@ -49,7 +49,7 @@ def run_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the arriving fresh listings into the current table by row_id."""
     ws = Workspace.for_data(spark, data_dir, purpose="upsert")
     table = KeyedTable(spark, ws.path("current_rentals"))
-    table.merge(read_fresh_rentals(spark, data_dir))
+    table.merge(read_fresh_rentals(spark, data_dir), batch_id="fresh_rentals")
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -73,7 +73,7 @@ def score_versions(rows: DataFrame, state: FeatureState, forest) -> DataFrame:
 
 
 class IncrementalScorer:
-    """Merges batches into the current table and rescoring only their row_ids."""
+    """Merges batches into the current table and rescores only their row_ids."""
 
     def __init__(self, spark: SparkSession, data_dir: str, ws: Workspace | None = None):
         self.spark = spark
@@ -102,10 +102,9 @@ class IncrementalScorer:
             return False
         if self._state is None:
             self.prepare()
-        touched = self.current.merge(batch.select(*CURRENT_COLUMNS))
-        keys = batch.select("row_id").distinct()
-        versions = self.current.read_buckets(touched).join(keys, "row_id", "left_semi")
-        self.predictions.merge(score_versions(versions, self._state, self._forest))
+        self.current.merge(batch.select(*CURRENT_COLUMNS), batch_id)
+        versions = self.current.read_keys(batch.select("row_id"))
+        self.predictions.merge(score_versions(versions, self._state, self._forest), batch_id)
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
             self.ws.path("batches_done")
         )

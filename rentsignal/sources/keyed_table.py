@@ -1,73 +1,103 @@
 """A Parquet table holding the latest version of every key, merged in batches.
 
-Rows are hash-bucketed on the key into ``bucket=<n>`` partitions.  A merge
-reads only the buckets its batch touches (partition pruning), keeps the
-latest version per key of those rows and the batch, cuts the lineage with a
-reliable checkpoint and overwrites just those buckets (dynamic partition
-overwrite).  The result is the same whatever the batching or order, so
-re-merging a batch changes nothing.  On a lakehouse format the same step is
-a ``MERGE INTO`` on the key.
+Merges are append-only: each batch writes its rows (latest per key within
+the batch) into its own ``batch=<id>`` partition with dynamic partition
+overwrite, so rewriting a batch under the same id replaces exactly what it
+wrote before.  Reading keeps the latest version per key over all batches
+(ties are identical copies), which makes the result independent of
+batching, order and repeats: merging a batch twice changes nothing.
+
+The cost of a merge is the size of the batch, never the size of the table;
+reads that only need some keys scan the table with a size-checked broadcast
+semi-join.  ``compact`` folds all batches into one when the version log has
+grown long.  On a lakehouse format the same step is a ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentsignal.operators.lookups import sized_broadcast
 from rentsignal.operators.rows import latest_per_key
-from rentsignal.session import work_root
 
-BUCKET = "bucket"
+BATCH = "batch"
+
+
+def batch_label(number: int) -> str:
+    """A batch id that sorts in numeric order (for ordered streams)."""
+    return f"{int(number):012d}"
+
+
+def _stored(batch_id: str) -> str:
+    # A letter in front keeps partition values strings when they are read back.
+    return f"b{batch_id}"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "row_id", order: str = "received_at", buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str = "row_id", order: str = "received_at"):
         self.spark = spark
         self.path = path
         self.key = key
         self.order = order
-        self.buckets = buckets
 
-    def _raw(self) -> DataFrame | None:
+    def versions(self) -> DataFrame | None:
+        """Every stored version with its ``batch`` id, or None before the first merge."""
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
 
     def exists(self) -> bool:
-        return self._raw() is not None
-
-    def read(self) -> DataFrame | None:
-        """Current rows (without the bucket column), or None before the first merge."""
-        raw = self._raw()
-        return None if raw is None else raw.drop(BUCKET)
-
-    def bucket_of(self, key) -> F.Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def merge(self, batch: DataFrame) -> list[int]:
-        """Merge ``batch`` (any columns of the table, same schema); returns touched buckets."""
-        work_root(self.spark)
-        incoming = latest_per_key(batch.withColumn(BUCKET, self.bucket_of(F.col(self.key))), self.key, self.order)
-        # The batch is computed once; the bucket list and the merge read the checkpoint.
-        incoming = incoming.checkpoint(eager=True)
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        raw = self._raw()
-        merged = incoming
-        if raw is not None:
-            existing = raw.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-            merged = latest_per_key(existing.unionByName(incoming), self.key, self.order).checkpoint(eager=True)
+        return self.versions() is not None
+
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> str:
+        """Write ``batch`` as one more version batch; returns its id.
+
+        Without an id a fresh one is taken; merging the same rows again then
+        only adds identical versions, which reads collapse.
+        """
+        batch_id = batch_id or uuid.uuid4().hex
+        rows = latest_per_key(batch, self.key, self.order).withColumn(BATCH, F.lit(_stored(batch_id)))
         (
-            merged.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
+            .partitionBy(BATCH)
             .parquet(self.path)
         )
-        return touched
+        return batch_id
+
+    def read(self, up_to: str | None = None) -> DataFrame | None:
+        """Current rows (latest version per key), optionally as of batch ``up_to``."""
+        versions = self.versions()
+        if versions is None:
+            return None
+        if up_to is not None:
+            versions = versions.where(F.col(BATCH) <= _stored(up_to))
+        return latest_per_key(versions, self.key, self.order).drop(BATCH)
+
+    def read_keys(self, keys: DataFrame, up_to: str | None = None, before: str | None = None) -> DataFrame | None:
+        """Current rows of the keys in ``keys`` (a one-column frame of key values).
+
+        ``up_to`` includes batches up to that id, ``before`` only earlier ones.
+        """
+        versions = self.versions()
+        if versions is None:
+            return None
+        if up_to is not None:
+            versions = versions.where(F.col(BATCH) <= _stored(up_to))
+        if before is not None:
+            versions = versions.where(F.col(BATCH) < _stored(before))
+        wanted = sized_broadcast(keys.select(F.col(keys.columns[0]).alias(self.key)).distinct())
+        return latest_per_key(versions.join(wanted, self.key, "left_semi"), self.key, self.order).drop(BATCH)
 
-    def read_buckets(self, buckets: list[int]) -> DataFrame:
-        raw = self._raw()
-        return raw.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def compact(self) -> None:
+        """Fold every batch into one, keeping only current rows."""
+        current = self.read()
+        if current is None:
+            return
+        folded = current.checkpoint(eager=True)
+        folded.withColumn(BATCH, F.lit(_stored(""))).write.mode("overwrite").partitionBy(BATCH).parquet(self.path)

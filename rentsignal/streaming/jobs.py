@@ -24,7 +24,7 @@ from rentsignal.plans.features import featurize, load_state
 from rentsignal.plans.merge_queries import CURRENT_COLUMNS, IncrementalScorer
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources import column_files as cf
-from rentsignal.sources.keyed_table import BUCKET, KeyedTable
+from rentsignal.sources.keyed_table import BATCH, KeyedTable, batch_label
 from rentsignal.sources.tables import SCHEMAS, conform, table_path
 from rentsignal.operators.model import SLOT_COLUMNS
 
@@ -64,7 +64,11 @@ def run_stream_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataF
     """Merge each micro-batch of fresh rows into the current-listings table."""
     ws = Workspace.for_data(spark, data_dir, purpose="stream_upsert")
     table = KeyedTable(spark, ws.path("current_rentals"))
-    _run(stream_table(spark, data_dir, "fresh_rentals"), lambda df, _: table.merge(df), ws.path("_checkpoint"))
+    _run(
+        stream_table(spark, data_dir, "fresh_rentals"),
+        lambda df, epoch: table.merge(df, batch_label(epoch)),
+        ws.path("_checkpoint"),
+    )
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -77,16 +81,16 @@ def run_stream_transform_features(spark: SparkSession, data_dir: str) -> DataFra
     current = KeyedTable(spark, ws.path("current_rentals"))
     features = KeyedTable(spark, ws.path("features"))
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        touched = current.merge(batch)
-        keys = batch.select("row_id").distinct()
-        versions = current.read_buckets(touched).join(keys, "row_id", "left_semi")
+    def handle(batch: DataFrame, epoch: int) -> None:
+        label = batch_label(epoch)
+        current.merge(batch, label)
+        versions = current.read_keys(batch.select("row_id"), up_to=label)
         valid = versions.where(row_is_valid("description", "created"))
         rows = featurize(valid, state).join(valid.select("row_id", "received_at"), "row_id").withColumn("valid", F.lit(True))
         gone = versions.where(~row_is_valid("description", "created")).select("row_id", "received_at")
         for name in SLOT_COLUMNS:
             gone = gone.withColumn(name, F.lit(None).cast("double"))
-        features.merge(rows.unionByName(gone.withColumn("valid", F.lit(False))))
+        features.merge(rows.unionByName(gone.withColumn("valid", F.lit(False))), label)
 
     _run(stream_table(spark, data_dir, "fresh_rentals"), handle, ws.path("_checkpoint"))
     return features.read().where("valid").select("row_id", *SLOT_COLUMNS)
@@ -99,7 +103,7 @@ def run_stream_score_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer.prepare()
     _run(
         stream_table(spark, data_dir, "fresh_rentals"),
-        lambda df, epoch: scorer.process(f"epoch-{epoch}", df),
+        lambda df, epoch: scorer.process(f"epoch-{batch_label(epoch)}", df),
         ws.path("_checkpoint"),
     )
     return scorer.table()
@@ -111,35 +115,49 @@ def run_stream_score_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised tag counts over the current version of every fresh listing.
 
-    Counts are kept per bucket of the current table: a batch recounts only
-    the buckets it touched, so revisions replace their old tags.
+    Each batch writes the change it makes to the counts: for every row_id
+    whose current version it replaces, the new version's tags count +1 and
+    the old version's -1.  Both versions are read from the version log as
+    of the batch, so a replayed batch writes the same change again.
     """
     ws = Workspace.for_data(spark, data_dir, purpose="stream_tags")
     current = KeyedTable(spark, ws.path("current_rentals"))
-    counts_path = ws.path("bucket_tag_counts")
-
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        touched = current.merge(batch)
-        rows = current.read_buckets(touched).withColumn(BUCKET, current.bucket_of(F.col("row_id")))
-        per_bucket = (
-            rows.select(BUCKET, F.explode(normalized_tags("features")).alias("tag"))
-            .groupBy(BUCKET, "tag")
-            .agg(F.count(F.lit(1)).alias("n"))
+    deltas_path = ws.path("tag_deltas")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        label = batch_label(epoch)
+        current.merge(batch, label)
+        keys = batch.select("row_id")
+        after = current.read_keys(keys, up_to=label).select("row_id", "received_at", "features")
+        before = current.read_keys(keys, before=label)
+        if before is None:
+            before = spark.createDataFrame([], "row_id string, received_at timestamp, features array<string>")
+        before = before.select(
+            "row_id", F.col("received_at").alias("old_at"), F.col("features").alias("old_features")
+        )
+        changed = after.join(before, "row_id", "left").where(
+            F.col("old_at").isNull() | (F.col("old_at") != F.col("received_at"))
         )
-        marker = F.broadcast(spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")).select(
-            BUCKET, F.lit(None).cast("string").alias("tag"), F.lit(0).cast("bigint").alias("n")
+        plus = changed.select(F.explode(normalized_tags("features")).alias("tag"), F.lit(1).alias("d"))
+        minus = changed.where(F.col("old_at").isNotNull()).select(
+            F.explode(normalized_tags("old_features")).alias("tag"), F.lit(-1).alias("d")
         )
+        delta = plus.unionByName(minus).groupBy("tag").agg(F.sum("d").cast("bigint").alias("n"))
         (
-            per_bucket.unionByName(marker)
+            delta.withColumn(BATCH, F.lit(label))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(counts_path)
+            .partitionBy(BATCH)
+            .parquet(deltas_path)
         )
 
     _run(stream_table(spark, data_dir, "fresh_rentals"), handle, ws.path("_checkpoint"))
-    counts = spark.read.parquet(counts_path).where(F.col("n") > 0)
-    return counts.groupBy("tag").agg(F.sum("n").cast("bigint").alias("n"))
+    try:
+        deltas = spark.read.parquet(deltas_path)
+    except AnalysisException:
+        return spark.createDataFrame([], "tag string, n bigint")
+    counts = deltas.groupBy("tag").agg(F.sum("n").cast("bigint").alias("n"))
+    return counts.where(F.col("n") > 0)
 
 
 # -- entity encoders ---------------------------------------------------------------------
@@ -174,7 +192,7 @@ def run_stream_entity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed = batch.withColumn("entity_key", F.concat_ws(":", "entity", "entity_id")).withColumn(
             "epoch", F.lit(epoch).cast("bigint")
         )
-        table.merge(keyed)
+        table.merge(keyed, batch_label(epoch))
 
     _run(counts, handle, ws.path("_checkpoint"), output_mode="update")
     current = table.read().select("entity", "entity_id", F.col("n0").cast("bigint"), F.col("n1").cast("bigint"), F.col("n2").cast("bigint"))
