@@ -34,8 +34,10 @@ FOREST_ARITIES = {
     **{name: 2 for name in FLAG_COLUMNS},
 }
 
-#: The categorical declaration of the original job, by 0-based slot:
-#: slot 0 (21), 2 (12), 3 (32), 4 (24), 5 (15), 6 (9) and 7 to 25 (2 each).
+#: A categorical declaration by 0-based slot position, audited by
+#: ``declared_categoricals``: slot 0 (21), 2 (12), 3 (32), 4 (24), 5 (15),
+#: 6 (9) and 7 to 25 (2 each).  Month 12, half bathrooms and 9 or more
+#: bedrooms do not fit it, which is why training uses ``FOREST_ARITIES``.
 DECLARED_ARITIES = {0: 21, 2: 12, 3: 32, 4: 24, 5: 15, 6: 9, **{slot: 2 for slot in range(7, 26)}}
 
 NUM_CLASSES = 3
@@ -45,7 +47,7 @@ VECTOR = "slots"
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Random forest settings; the defaults are those of the original job."""
+    """Random forest settings: 500 trees of depth 10, 32 bins, Gini, square-root subsets."""
 
     num_trees: int = 500
     max_depth: int = 10

@@ -33,7 +33,7 @@ from rentsignal.sources.artifacts import load_table, save_table
 
 @dataclass(frozen=True)
 class FeatureParams:
-    """Fit settings; the defaults are those of the original job."""
+    """Fit settings: vocabulary size, cluster count, k-means limits and the city box."""
 
     vocabulary_size: int = tags.VOCABULARY_SIZE
     k: int = geo.K

@@ -76,7 +76,7 @@ def run_assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_declare_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original categorical declaration and the training values it cannot hold."""
+    """The position-based categorical declaration and the training values it cannot hold."""
     _, feats = _train_features(spark, data_dir)
     return mdl.declared_categoricals(feats)
 
