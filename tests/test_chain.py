@@ -93,3 +93,57 @@ def test_evaluation_laws(spark, data_root):
     assert cells[0]["accuracy"] > max(per_label.values()) / total
     trees = mo.run_train_forest(spark, tiny).collect()
     assert len(trees) == 500 and all(r["depth"] <= 10 and r["nodes"] % 2 == 1 and r["nodes"] <= 2047 for r in trees)
+
+
+def _transform_sql(state_dir: str, centres: list[tuple[float, float]]) -> str:
+    """DuckDB statement of the fresh feature rows, given the saved state."""
+    centre_rows = ", ".join(f"({i}, {x!r}::DOUBLE, {y!r}::DOUBLE)" for i, (x, y) in enumerate(centres))
+    norm = lq.NORM_EXPR
+    flags = ",\n".join(
+        f"CASE WHEN list_contains({norm}, (SELECT tag FROM vocab WHERE rank = {i + 1})) THEN 1.0 ELSE 0.0 END::DOUBLE AS tag_{i:02d}"
+        for i in range(20)
+    )
+    return f"""
+WITH {lq.CURRENT_CTE.strip()},
+vocab AS (SELECT * FROM read_parquet('{state_dir}/vocabulary/*.parquet')),
+managers AS (SELECT * FROM read_parquet('{state_dir}/manager_lookup/*.parquet')),
+buildings AS (SELECT * FROM read_parquet('{state_dir}/building_score/*.parquet')),
+centres(cid, cx, cy) AS (VALUES {centre_rows}),
+valid AS (SELECT * FROM current_rows WHERE description IS NOT NULL AND {lq.CREATED_VALID_EXPR}),
+nearest AS (
+    SELECT row_id, arg_min(cid, [(longitude - cx) * (longitude - cx) + (latitude - cy) * (latitude - cy), cid::DOUBLE]) AS cid
+    FROM valid, centres GROUP BY row_id
+)
+SELECT v.row_id,
+       CASE WHEN {lq.BOX_SQL.replace('longitude', 'v.longitude').replace('latitude', 'v.latitude')} THEN n.cid ELSE 20 END::DOUBLE AS neighborhood,
+       coalesce(m.code, -1)::DOUBLE AS manager_code,
+       substr(created, 6, 2)::DOUBLE AS created_month,
+       substr(created, 9, 2)::DOUBLE AS created_day,
+       substr(created, 12, 2)::DOUBLE AS created_hour,
+       bathrooms, bedrooms,
+       {flags},
+       len(features)::DOUBLE AS num_tags, price,
+       price / (1.0::DOUBLE
+                + CASE WHEN bedrooms > 4 THEN 4.0 WHEN bedrooms < 1 THEN 1.0 ELSE bedrooms END::DOUBLE
+                + 0.5::DOUBLE * CASE WHEN bathrooms > 2 THEN 2.0 ELSE bathrooms END::DOUBLE) AS price_per_unit,
+       ({lq.DESCRIPTION_TOKENS_EXPR})::DOUBLE AS description_tokens,
+       len(photos)::DOUBLE AS num_photos,
+       listing_id::DOUBLE AS listing_id,
+       coalesce(m.score, (SELECT avg(score) FROM managers)) AS manager_score,
+       coalesce(b.score, (SELECT avg(score) FROM buildings)) AS building_score
+FROM valid v
+LEFT JOIN nearest n USING (row_id)
+LEFT JOIN managers m ON m.manager_id = v.manager_id
+LEFT JOIN buildings b ON b.building_id = v.building_id"""
+
+
+def test_fresh_features_match_duckdb_given_saved_state(spark, small):
+    from oracle_helpers import duck_rows, duck_views
+
+    chain = Chain(spark, small)
+    chain.ensure("transform_features")
+    state = load_state(spark, chain.out("state"))
+    want = duck_rows(duck_views(small), _transform_sql(chain.out("state"), state.centres))
+    got = spark_rows(chain.table("fresh_features"))
+    assert len(got) == len(want)
+    assert got == want
