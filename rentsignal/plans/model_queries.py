@@ -245,3 +245,45 @@ def run_neighborhood_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest mix and typical price per unit of every fitted neighbourhood."""
     _, feats = _train_features(spark, data_dir)
     return neighborhood_interest(feats)
+
+
+def slot_profile(features: DataFrame, prefix: str) -> DataFrame:
+    """Per slot: mean, standard deviation and share of zeros, in one aggregate pass."""
+    aggs = []
+    for name in mdl.SLOT_COLUMNS:
+        v = F.col(name)
+        aggs += [F.avg(v).alias(f"{name}__mean"), F.stddev_pop(v).alias(f"{name}__std"), F.avg((v == 0.0).cast("double")).alias(f"{name}__zero")]
+    wide = features.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    stack = ", ".join(f"{i}, '{n}', `{n}__mean`, `{n}__std`, `{n}__zero`" for i, n in enumerate(mdl.SLOT_COLUMNS))
+    return wide.selectExpr(
+        "rows", f"stack({len(mdl.SLOT_COLUMNS)}, {stack}) as (slot, column, mean, std, zero_share)"
+    ).select(
+        F.col("slot").cast("int"),
+        "column",
+        F.col("rows").cast("bigint").alias(f"{prefix}_rows"),
+        F.col("mean").alias(f"{prefix}_mean"),
+        F.col("std").alias(f"{prefix}_std"),
+        F.col("zero_share").alias(f"{prefix}_zero_share"),
+    )
+
+
+def feature_drift(train: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per slot, training against fresh statistics and the standardised mean shift.
+
+    ``shift`` is the difference of means over the pooled standard deviation
+    (null when both are constant); large values flag slots whose fresh
+    distribution moved away from what the forest was trained on.
+    """
+    a = slot_profile(train, "train")
+    b = slot_profile(fresh, "fresh").drop("column")
+    joined = a.join(b, "slot")
+    pooled = F.sqrt((F.col("train_std") * F.col("train_std") + F.col("fresh_std") * F.col("fresh_std")) / 2.0)
+    shift = F.when(pooled > 0, (F.col("fresh_mean") - F.col("train_mean")) / pooled)
+    return joined.withColumn("shift", shift).orderBy("slot")
+
+
+def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature slot of the current fresh listings drifted from training."""
+    chain = Chain(spark, data_dir)
+    chain.ensure("transform_features")
+    return feature_drift(chain.table("train_features"), chain.table("fresh_features"))

@@ -147,3 +147,23 @@ def test_fresh_features_match_duckdb_given_saved_state(spark, small):
     got = spark_rows(chain.table("fresh_features"))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_feature_drift_profiles_every_slot(spark, small):
+    drift = mo.run_feature_drift(spark, small).collect()
+    assert [r["slot"] for r in drift] == list(range(35))
+    chain = Chain(spark, small)
+    fresh = chain.table("fresh_features")
+    price = next(r for r in drift if r["column"] == "price")
+    assert price["fresh_mean"] == pytest.approx(fresh.agg(F.avg("price")).first()[0])
+    assert price["fresh_rows"] == fresh.count()
+
+
+def test_neighborhood_interest_adds_up(spark, small):
+    rows = mo.run_neighborhood_interest(spark, small).collect()
+    chain = Chain(spark, small)
+    feats = chain.table("train_features")
+    assert sum(r["listings"] for r in rows) == feats.count()
+    for r in rows:
+        assert r["low_share"] + r["medium_share"] + r["high_share"] == pytest.approx(1.0)
+        assert 0 <= r["neighborhood"] <= 20
