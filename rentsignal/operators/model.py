@@ -56,7 +56,7 @@ class ForestParams:
     feature_subset: str = "sqrt"
     seed: int = 42
     arities: dict = field(default_factory=lambda: dict(FOREST_ARITIES))
-    max_memory_mb: int = 1024
+    max_memory_mb: int = 256
     #: Keep each row's current node per tree between levels instead of
     #: walking every tree from its root again; about 40% faster at depth 10.
     cache_node_ids: bool = True

@@ -34,6 +34,18 @@ def run_read_column_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, ws.path("column_values"))
 
 
+def run_align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows aligned from keyed column values on row_id.
+
+    A row needs a value (possibly null) in every used attribute of its drop;
+    addresses are optional.  All attributes are aligned in one shuffle on
+    row_id instead of one join per attribute, and a row_id seen in two drops
+    is left out rather than fanned out.
+    """
+    rows, _ = cf.assemble_listings(cf.keyed_values(read_rental_files(spark, data_dir)))
+    return cf.listings_from_rows(rows)
+
+
 def ingest_files(spark: SparkSession, data_dir: str) -> Workspace:
     """Parse the column files into train and test listing tables (written)."""
     ws = Workspace.for_data(spark, data_dir, purpose="files")

@@ -121,3 +121,11 @@ def test_declared_types_are_enforced(spark):
     bad = spark.createDataFrame([("1", "x")], "row_id string, price string")
     with pytest.raises(SchemaMismatch):
         conform(bad, RENTALS_SCHEMA)
+
+
+def test_alignment_equals_ingest(spark, data_root):
+    from oracle_helpers import spark_rows
+    from rentsignal.plans import io_queries as io
+
+    data_dir = f"{data_root}/sf0.01"
+    assert spark_rows(io.run_align_columns(spark, data_dir)) == spark_rows(io.run_ingest_column_files(spark, data_dir))
