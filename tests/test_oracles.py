@@ -53,3 +53,17 @@ def test_matches_duckdb(spark, data_root, folder, name):
     want = duck_rows(duck_views(data_dir), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["class_counts", "fit_entity_encoders", "split_train_holdout", "tag_frequency", "lookup_score"])
+def test_partitioning_changes_nothing(spark, data_root, name):
+    run, _ = CASES[name]
+    data_dir = f"{data_root}/sf0.01"
+    before = spark_rows(run(spark, data_dir))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = spark_rows(run(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert before == after
