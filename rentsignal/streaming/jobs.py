@@ -169,6 +169,8 @@ def run_stream_entity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     A streaming ``dropDuplicates`` on row_id counts every listing once; the
     per-entity counts are a streaming aggregation whose updated rows are
     merged into a keyed table.  Fallbacks are computed when the table is read.
+    The de-duplication state holds every row_id seen, so large deployments
+    should use the RocksDB state store provider.
     """
     ws = Workspace.for_data(spark, data_dir, purpose="stream_encoders")
     table = KeyedTable(spark, ws.path("entity_counts"), key="entity_key", order="epoch")
@@ -207,6 +209,11 @@ def run_stream_entity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- column files -----------------------------------------------------------------------------
 
+LISTING_ROW_SCHEMA = T.StructType(
+    [T.StructField("row_id", T.StringType()), T.StructField("drop_id", T.LongType()), T.StructField("split", T.StringType())]
+    + [T.StructField(n, t) for n, t in cf.LISTING_COLUMNS]
+)
+
 
 def run_stream_ingest_column_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows from column files as they land, rebuilt per touched drop.
@@ -238,11 +245,10 @@ def run_stream_ingest_column_files(spark: SparkSession, data_dir: str) -> DataFr
         values = spark.read.parquet(values_path).where(F.col("drop_id").isin(drops)).drop("epoch")
         rows, _ = cf.assemble_listings(values.dropDuplicates(["path", "row_id"]))
         listings = cf.listings_from_rows(rows).checkpoint(eager=True)
-        marker_schema = T.StructType(
-            [T.StructField("row_id", T.StringType())]
-            + [T.StructField(n, t) for n, t in [("drop_id", T.LongType()), ("split", T.StringType())] + cf.LISTING_COLUMNS]
+        # One empty row per touched drop, so a drop left with no listing still replaces its old rows.
+        placeholders = spark.createDataFrame(
+            [(None, d, None) + (None,) * len(cf.LISTING_COLUMNS) for d in drops], LISTING_ROW_SCHEMA
         )
-        placeholders = spark.createDataFrame([(None, d, None) + (None,) * len(cf.LISTING_COLUMNS) for d in drops], marker_schema)
         (
             listings.unionByName(placeholders)
             .withColumn("drop", F.col("drop_id"))
@@ -256,6 +262,6 @@ def run_stream_ingest_column_files(spark: SparkSession, data_dir: str) -> DataFr
     try:
         listings = spark.read.parquet(listings_path).drop("drop").where(F.col("row_id").isNotNull())
     except AnalysisException:
-        return spark.createDataFrame([], T.StructType([T.StructField("row_id", T.StringType())]))
+        return spark.createDataFrame([], LISTING_ROW_SCHEMA)
     several = listings.groupBy("row_id").agg(F.count(F.lit(1)).alias("drops")).where("drops > 1")
     return listings.join(several, "row_id", "left_anti")
