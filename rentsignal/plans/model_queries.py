@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from rentsignal.functions.columns import encode_label
 from rentsignal.operators import model as mdl
 from rentsignal.operators import sampling
-from rentsignal.operators.rows import training_rows
+from rentsignal.operators.rows import current_rows, training_rows
 from rentsignal.plans.chain import Chain
 from rentsignal.plans.features import featurize, fit_state, load_state, save_state
 from rentsignal.plans.positions import dense_positions
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources.artifacts import load_table, save_table
 from rentsignal.sources.libsvm import read_libsvm, read_libsvm_lines, write_libsvm
-from rentsignal.sources.tables import read_rentals
+from rentsignal.sources.tables import read_fresh_rentals, read_rentals
 
 # -- the four jobs and the whole chain -----------------------------------------------
 
@@ -287,3 +287,25 @@ def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     chain.ensure("transform_features")
     return feature_drift(chain.table("train_features"), chain.table("fresh_features"))
+
+
+def prediction_mix(predictions: DataFrame, current: DataFrame) -> DataFrame:
+    """Predicted classes per arrival month of the current fresh listings, with shares."""
+    months = current.select("row_id", F.date_format("received_at", "yyyy-MM").alias("month"))
+    counts = predictions.join(months, "row_id").groupBy("month").agg(
+        F.count(F.lit(1)).alias("scored"),
+        *[F.count_if(F.col("prediction") == c).alias(f"pred_{int(c)}") for c in mdl.CLASSES],
+    )
+    return counts.select(
+        "month",
+        F.col("scored").cast("bigint"),
+        *[F.col(f"pred_{int(c)}").cast("bigint") for c in mdl.CLASSES],
+        (F.col("pred_2") / F.col("scored")).alias("high_share"),
+    )
+
+
+def run_prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the scored fresh listings split into low, medium and high by month received."""
+    chain = Chain(spark, data_dir)
+    chain.ensure("score_listings")
+    return prediction_mix(chain.table("predictions"), current_rows(read_fresh_rentals(spark, data_dir)))

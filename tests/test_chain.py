@@ -167,3 +167,11 @@ def test_neighborhood_interest_adds_up(spark, small):
     for r in rows:
         assert r["low_share"] + r["medium_share"] + r["high_share"] == pytest.approx(1.0)
         assert 0 <= r["neighborhood"] <= 20
+
+
+def test_prediction_mix_adds_up(spark, data_root):
+    tiny = f"{data_root}/sf0.001"
+    rows = mo.run_prediction_mix(spark, tiny).collect()
+    preds = mo.run_score_listings(spark, tiny).count()
+    assert sum(r["scored"] for r in rows) == preds
+    assert all(r["pred_0"] + r["pred_1"] + r["pred_2"] == r["scored"] for r in rows)
