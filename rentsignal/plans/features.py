@@ -153,14 +153,16 @@ def stateless_columns() -> list:
     ]
 
 
-def featurize(listings: DataFrame, state: FeatureState, with_label: bool = False) -> DataFrame:
+def featurize(listings: DataFrame, state: FeatureState, with_label: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 35 slots of every valid listing, in slot order (plus ``label`` if asked).
 
+    ``carry`` names extra input columns passed through after the key.
+
     Invalid rows (no description, or a creation time that is not a real
     ``yyyy-MM-dd HH:mm:ss``) are left out; see
     :func:`rentsignal.operators.validation.problems` for the quarantine.
     """
-    keep = ["row_id", "manager_id", "building_id"]
+    keep = ["row_id", *carry, "manager_id", "building_id"]
     label = [encode_label("interest_level").alias("label")] if with_label else []
     rows = listings.where(row_is_valid("description", "created")).select(
         *keep,
@@ -188,6 +190,6 @@ def featurize(listings: DataFrame, state: FeatureState, with_label: bool = False
         "building_id",
         {"building_score": ("score", state.fallbacks["building"])},
     )
-    out = ["row_id"] + (["label"] if with_label else [])
+    out = ["row_id", *carry] + (["label"] if with_label else [])
     return rows.select(*out, *[F.col(c).cast("double").alias(c) for c in SLOT_COLUMNS])
 

@@ -61,8 +61,7 @@ PREDICTION_COLUMNS = ["row_id", "listing_id", "prediction", "received_at", "vali
 def score_versions(rows: DataFrame, state: FeatureState, forest) -> DataFrame:
     """Prediction rows for listing versions; invalid versions carry ``valid = false``."""
     valid = rows.where(row_is_valid("description", "created"))
-    scored = mdl.predict(forest, featurize(valid, state), keep=["row_id", "listing_id"])
-    scored = scored.join(valid.select("row_id", "received_at"), "row_id")
+    scored = mdl.predict(forest, featurize(valid, state, carry=("received_at",)), keep=["row_id", "received_at", "listing_id"])
     invalid = rows.where(~row_is_valid("description", "created")).select(
         "row_id",
         F.col("listing_id").cast("double").alias("listing_id"),
@@ -103,8 +102,11 @@ class IncrementalScorer:
         if self._state is None:
             self.prepare()
         self.current.merge(batch.select(*CURRENT_COLUMNS), batch_id)
-        versions = self.current.read_keys(batch.select("row_id"))
-        self.predictions.merge(score_versions(versions, self._state, self._forest), batch_id)
+        versions = self.current.read_keys(batch.select("row_id")).persist()
+        try:
+            self.predictions.merge(score_versions(versions, self._state, self._forest), batch_id)
+        finally:
+            versions.unpersist()
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
             self.ws.path("batches_done")
         )

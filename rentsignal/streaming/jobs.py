@@ -84,13 +84,16 @@ def run_stream_transform_features(spark: SparkSession, data_dir: str) -> DataFra
     def handle(batch: DataFrame, epoch: int) -> None:
         label = batch_label(epoch)
         current.merge(batch, label)
-        versions = current.read_keys(batch.select("row_id"), up_to=label)
-        valid = versions.where(row_is_valid("description", "created"))
-        rows = featurize(valid, state).join(valid.select("row_id", "received_at"), "row_id").withColumn("valid", F.lit(True))
-        gone = versions.where(~row_is_valid("description", "created")).select("row_id", "received_at")
-        for name in SLOT_COLUMNS:
-            gone = gone.withColumn(name, F.lit(None).cast("double"))
-        features.merge(rows.unionByName(gone.withColumn("valid", F.lit(False))), label)
+        versions = current.read_keys(batch.select("row_id"), up_to=label).persist()
+        try:
+            valid = versions.where(row_is_valid("description", "created"))
+            rows = featurize(valid, state, carry=("received_at",)).withColumn("valid", F.lit(True))
+            gone = versions.where(~row_is_valid("description", "created")).select("row_id", "received_at")
+            for name in SLOT_COLUMNS:
+                gone = gone.withColumn(name, F.lit(None).cast("double"))
+            features.merge(rows.unionByName(gone.withColumn("valid", F.lit(False))), label)
+        finally:
+            versions.unpersist()
 
     _run(stream_table(spark, data_dir, "fresh_rentals"), handle, ws.path("_checkpoint"))
     return features.read().where("valid").select("row_id", *SLOT_COLUMNS)
