@@ -150,3 +150,17 @@ def test_declared_categoricals_count_misfits(spark):
     assert rows["bathrooms"]["out_of_range"] == 60
     assert rows["neighborhood"]["out_of_range"] == 0
     assert rows["tag_18"]["slot"] == 25 and "tag_19" not in rows
+
+
+def test_approx_top_tags_on_listings(spark, data_root):
+    from rentsignal.plans import listing_queries as lq
+
+    data_dir = f"{data_root}/sf0.01"
+    exact = {r["tag"]: r["n"] for r in lq.run_tag_frequency(spark, data_dir).collect()}
+    e = 0.001 * sum(exact.values())
+    approx = lq.run_approx_top_tags(spark, data_dir).collect()
+    assert [r["rank"] for r in approx] == list(range(1, len(approx) + 1))
+    assert all(abs(r["n"] - exact[r["tag"]]) <= e for r in approx)
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    names = {r["tag"] for r in approx}
+    assert all(tag in names for tag, n in exact.items() if n > twentieth + 2 * e)
