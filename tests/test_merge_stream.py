@@ -146,3 +146,17 @@ def test_stream_ingest_updates_rows_when_late_files_land(spark, tmp_path):
     batch = spark_rows(io.run_ingest_column_files(spark, str(data_dir)))
     cols = io.run_ingest_column_files(spark, str(data_dir)).columns
     assert spark_rows(st.run_stream_ingest_column_files(spark, str(data_dir)).select(*cols)) == batch
+
+
+def test_compaction_keeps_current_rows(spark, tmp_path):
+    df = versions(spark)
+    rows = df.collect()
+    table = KeyedTable(spark, str(tmp_path / "log"))
+    for i, part in enumerate((rows[:2], rows[2:4], rows[4:])):
+        table.merge(spark.createDataFrame(part, df.schema), f"{i:03d}")
+    before = spark_rows(table.read().select(*df.columns))
+    table.compact()
+    assert table.versions().select("batch").distinct().count() == 1
+    assert spark_rows(table.read().select(*df.columns)) == before
+    table.merge(spark.createDataFrame(rows[:1], df.schema), "100")
+    assert spark_rows(table.read().select(*df.columns)) == before
