@@ -122,6 +122,8 @@ def fit_kmeans(
     point is refitted with the next seed, so every returned centre is the
     mean of a non-empty set of points.
     """
+    if points.limit(1).count() == 0:
+        raise ValueError("no points strictly inside the box to cluster")
     vectors = _vectors(points, lon, lat).persist()
     try:
         model = None

@@ -202,3 +202,17 @@ def test_clamps_keep_nulls(spark):
 def test_training_rows_drop_repeats(spark, six):
     doubled = six.unionByName(six)
     assert training_rows(doubled).count() == 6
+
+
+def test_pipeline_stage_matches_featurize(spark, six, tmp_path):
+    from pyspark.ml import Pipeline
+
+    from rentsignal.plans.pipeline import ListingFeatures, ListingFeaturesModel, slot_assembler
+
+    fitted = Pipeline(stages=[ListingFeatures(SIX_PARAMS, with_label=True), slot_assembler()]).fit(six)
+    out = fitted.transform(six)
+    assert out.count() == 6 and "slots" in out.columns
+    stage = fitted.stages[0]
+    stage.save(str(tmp_path / "features"))
+    again = ListingFeaturesModel.load(spark, str(tmp_path / "features"), SIX_PARAMS, with_label=True)
+    assert sorted(tuple(r) for r in again.transform(six).collect()) == sorted(tuple(r) for r in stage.transform(six).collect())
