@@ -309,3 +309,34 @@ def run_prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     chain.ensure("score_listings")
     return prediction_mix(chain.table("predictions"), current_rows(read_fresh_rentals(spark, data_dir)))
+
+
+def manager_drift(predictions: DataFrame, current: DataFrame, managers: DataFrame) -> DataFrame:
+    """Per manager with scored fresh listings: their mean predicted class against
+    the manager's training score, and the gap between the two.
+
+    A large gap flags a manager whose encoding no longer describes their
+    listings.  Unseen managers have no training score and a null gap.
+    """
+    owners = current.select("row_id", "manager_id")
+    per_manager = predictions.join(owners, "row_id").groupBy("manager_id").agg(
+        F.count(F.lit(1)).alias("fresh_listings"), F.avg("prediction").alias("mean_prediction")
+    )
+    scores = managers.select("manager_id", F.col("score").alias("training_score"), F.col("code").alias("code"))
+    joined = per_manager.join(scores, "manager_id", "left")
+    return joined.select(
+        "manager_id",
+        F.col("fresh_listings").cast("bigint"),
+        "mean_prediction",
+        "training_score",
+        "code",
+        (F.col("mean_prediction") - F.col("training_score")).alias("gap"),
+    )
+
+
+def run_manager_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each manager's scored fresh listings sit from their training score."""
+    chain = Chain(spark, data_dir)
+    chain.ensure("score_listings")
+    state = load_state(spark, chain.out("state"))
+    return manager_drift(chain.table("predictions"), current_rows(read_fresh_rentals(spark, data_dir)), state.managers)

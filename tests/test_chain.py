@@ -175,3 +175,15 @@ def test_prediction_mix_adds_up(spark, data_root):
     preds = mo.run_score_listings(spark, tiny).count()
     assert sum(r["scored"] for r in rows) == preds
     assert all(r["pred_0"] + r["pred_1"] + r["pred_2"] == r["scored"] for r in rows)
+
+
+def test_manager_drift_covers_scored_listings(spark, data_root):
+    tiny = f"{data_root}/sf0.001"
+    rows = mo.run_manager_drift(spark, tiny).collect()
+    assert sum(r["fresh_listings"] for r in rows) == mo.run_score_listings(spark, tiny).count()
+    for r in rows:
+        assert 0.0 <= r["mean_prediction"] <= 2.0
+        if r["training_score"] is None:
+            assert r["gap"] is None and r["code"] is None
+        else:
+            assert r["gap"] == pytest.approx(r["mean_prediction"] - r["training_score"])
