@@ -64,3 +64,19 @@ def test_column_files_parse_without_python(spark, data_dir):
 def test_positions_need_no_single_task_window(spark, data_dir):
     plan = plan_of(mo.run_sort_by_label(spark, data_dir))
     assert "Window" not in plan
+
+
+def test_large_lookups_are_not_broadcast(spark):
+    from rentsignal.operators.lookups import attach_lookup
+
+    facts = spark.range(50).selectExpr("cast(id % 7 as string) as k")
+    lookup = spark.range(20).selectExpr("cast(id as string) as k", "cast(id as double) as v")
+    small = attach_lookup(facts, lookup, "k", "k", {"v": ("v", -1.0)}, max_broadcast_rows=100)
+    large = attach_lookup(facts, lookup, "k", "k", {"v": ("v", -1.0)}, max_broadcast_rows=5)
+    assert "BroadcastHashJoin" in plan_of(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_of(large)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())
