@@ -76,8 +76,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, least: int = 64,
         worker, made = TaskContext.get().partitionId(), Counter()
         for batch in text_slices(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), table.encode_all(batch["text"].to_pylist())):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids = table.encode(text) + end
                 for start, length in cut(len(ids) // 4, capacity, least):
                     rows.append((doc_id, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), len(ids) // 4, worker, made[length]))
                     made[length] += 1

@@ -1,19 +1,34 @@
 """Subword ids of whole texts at the speed of a word lookup.
 
-The tokenizer drops white space and splits at it, so a text's ids are those of
-its words in a row.  Words recur, so each task keeps the ids of those it met.
+The tokenizer ignores case, drops white space and splits at it, so a text's
+ids are those of its words in a row.  Words recur, so each task keeps the ids
+of those it met.
 """
 
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words a task remembers; past that it starts anew.
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
+
+
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the rest for those from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_CHARACTERS = byte_characters()
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -21,37 +36,35 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds:
-    """Ids of words as little-endian unsigned 32-bit numbers."""
+class WordIds(dict[bytes, bytes]):
+    """Maps a word to its ids as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        """Make sure that every word of ``words`` is known."""
-        words = set(words)
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = list(words)
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= MOST_WORDS:
+            self.clear()
+        end, before = word[-1:], word[-2:-1]
+        if end in b".," and b"a" <= before.lower() <= b"z":
+            ids = self[word[:-1]] + self[end]  # punctuation after a letter is a piece of its own
+        elif b"<|" not in word and (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                # Already what the tokenizer makes of it: one piece, of which only the merges are left.
+                found = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
+            else:
+                found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def encode_all(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text; new words are looked up together."""
-        self.learn([w for t in texts for w in t.split()])
-        return [self.encode(t) for t in texts]
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)
