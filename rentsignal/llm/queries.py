@@ -9,7 +9,9 @@ from rentsignal.llm.language_id import identify, train_languages
 from rentsignal.llm.packing import pack
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.subwords import tokenizer_path
+from rentsignal.llm.transducer import encode_and_decode
 from rentsignal.llm.url_filter import judge_urls
+from rentsignal.llm.warc import read_archives, write_archives
 
 #: Host, path and verdict of the rules that pages are judged by.
 URL_RULES = [
@@ -37,6 +39,17 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify(docs, model).select("doc_id", (fold() == 0).alias("held_out"), "lang_pred", "score")
 
 
+def run_token_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to subword ids and decoded again, as digests."""
+    return encode_and_decode(table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def run_web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives, equal payloads once, and read back."""
+    archives = write_archives(table(spark, data_dir, "pages"), date="2025-01-01T00:00:00Z")
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2,048 subword ids from all documents: where each piece goes."""
     return pack(table(spark, data_dir, "documents"), tokenizer_path())

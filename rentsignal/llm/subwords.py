@@ -36,13 +36,11 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds(dict[bytes, bytes]):
+class WordTable(dict[bytes, bytes]):
     """Maps a word to its ids as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def look_up(self, word: bytes) -> bytes:
+        raise NotImplementedError
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MOST_WORDS:
@@ -53,13 +51,7 @@ class WordIds(dict[bytes, bytes]):
         elif b"<|" not in word and (lower := word.lower()) != word:
             ids = self[lower]
         else:
-            text = word.decode("utf-8", "replace")
-            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-                # Already what the tokenizer makes of it: one piece, of which only the merges are left.
-                found = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
-            else:
-                found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            ids = struct.pack(f"<{len(found)}I", *found)
+            ids = self.look_up(word)
         self[word] = ids
         return ids
 
@@ -67,6 +59,24 @@ class WordIds(dict[bytes, bytes]):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+class WordIds(WordTable):
+    """Ids of words by the tokenizer's own library."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def look_up(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            # Already what the tokenizer makes of it: one piece, of which only the merges are left.
+            found = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
+        else:
+            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(found)}I", *found)
+
+
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
     """The process's word table for a tokenizer file."""
