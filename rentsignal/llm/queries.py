@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentsignal.llm.language_id import identify, train_languages
+from rentsignal.llm.minhash import MinHashSettings, near_duplicates
 from rentsignal.llm.packing import pack
+from rentsignal.llm.pivot_search import top_k
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.subwords import tokenizer_path
 from rentsignal.llm.transducer import encode_and_decode
@@ -32,6 +34,17 @@ def fold(parts: int = 5):
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best partners, by inner product, of every twentieth embedding among all others.
+
+    Components are rounded down to 64ths, so that scores are exact.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them; the rest are held out."""
     docs = table(spark, data_dir, "documents")
@@ -55,6 +68,11 @@ def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(table(spark, data_dir, "documents"), tokenizer_path())
 
 
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word shingles."""
+    return near_duplicates(table(spark, data_dir, "documents"), MinHashSettings(percent=85))
+
+
 def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page allowed or blocked by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
