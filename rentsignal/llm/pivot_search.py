@@ -170,6 +170,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSetting
         looks = queries.mapInArrow(lambda it: visits(it, first), "query_id bigint, query array<bigint>, least double, pivot bigint, ring bigint, part bigint")
         looks = looks.withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
         wanted = blocks.join(looks.select(key).distinct(), key[:3]) if groups > 1 else blocks.withColumn("chunk", F.lit(0).cast("bigint"))
+        wanted = wanted.toDF(*wanted.columns)  # its own columns, though both sides come from the visits
         return wanted.groupBy(key).cogroup(looks.groupBy(key)).applyInArrow(multiply, "query_id bigint, vec_id bigint, score bigint")
 
     start = queries.withColumn("least", F.lit(float("-inf")))

@@ -9,6 +9,7 @@ from rentsignal.llm.language_id import identify, train_languages
 from rentsignal.llm.minhash import MinHashSettings, near_duplicates
 from rentsignal.llm.packing import pack
 from rentsignal.llm.pivot_search import top_k
+from rentsignal.llm.repeats import remove_repeats
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.subwords import tokenizer_path
 from rentsignal.llm.transducer import encode_and_decode
@@ -34,6 +35,12 @@ def fold(parts: int = 5):
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def run_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    docs = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best partners, by inner product, of every twentieth embedding among all others.
 
