@@ -11,6 +11,7 @@ from rentsignal.llm.packing import pack
 from rentsignal.llm.pivot_search import top_k
 from rentsignal.llm.repeats import remove_repeats
 from rentsignal.llm.repetition import repetition_report
+from rentsignal.llm.scoring import score_texts
 from rentsignal.llm.subwords import tokenizer_path
 from rentsignal.llm.transducer import encode_and_decode
 from rentsignal.llm.url_filter import judge_urls
@@ -35,6 +36,13 @@ def fold(parts: int = 5):
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of them; the rest are held out."""
+    docs = table(spark, data_dir, "documents")
+    scores = score_texts(docs, docs.where(fold() != 1), tokenizer_path())
+    return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def run_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     docs = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
