@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 LOW, MEDIUM, HIGH = 0.0, 1.0, 2.0
 
 #: Exact creation-time layout, ``yyyy-MM-dd HH:mm:ss``.
-CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 #: A piece of a description is a maximal run of characters that are neither
 #: ASCII punctuation nor ASCII white space (Java's ``\p{Punct}`` and ``\s``).

@@ -137,7 +137,7 @@ def fit_kmeans(
             distinct = len(set(centres)) == len(centres)
             if distinct and all(sizes.get(i, 0) > 0 for i in range(len(centres))):
                 return model
-        return model
+        raise ValueError(f"{attempts} fits left a centre without points; there may be fewer than {k} distinct places")
     finally:
         vectors.unpersist()
 

@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def sized_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``lookup`` for broadcast only when its row count is within ``max_rows``.
 
-    The count stops at ``max_rows + 1``; its outcome is remembered per plan,
-    so applying the same saved lookup batch after batch counts it once.
+    The count stops at ``max_rows + 1``.  It is made anew each time, since a saved
+    lookup can grow under the same plan.
     """
-    key = (lookup.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = lookup.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(lookup) if _SIZE_CHECKS[key] else lookup
+    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
 
 
 def attach_lookup(

@@ -72,7 +72,7 @@ class Chain:
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
-        self.ws = workspace or Workspace.for_data(spark, data_dir)
+        self.ws = workspace or Workspace.for_data(spark, data_dir, parameters="" if params == ChainParams() else repr(params))
         self._labelled = labelled or (lambda: training_rows(read_rentals(spark, data_dir)))
         self._fresh = fresh or (lambda: current_rows(read_fresh_rentals(spark, data_dir)))
 
@@ -157,6 +157,10 @@ class Chain:
     def run(self, stage: str) -> None:
         for name in UPSTREAM[stage]:
             self.ensure(name)
+        self._start(stage)
+
+    def _start(self, stage: str) -> None:
+        self.ws.begin(stage)
         getattr(self, stage)()
 
     def ensure(self, stage: str) -> None:
@@ -164,7 +168,7 @@ class Chain:
         for name in UPSTREAM[stage]:
             self.ensure(name)
         if not self.ws.is_current(stage, UPSTREAM[stage]):
-            getattr(self, stage)()
+            self._start(stage)
 
     def run_all(self) -> DataFrame:
         """The whole chain, resuming from the last complete job."""

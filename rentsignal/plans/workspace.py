@@ -1,7 +1,7 @@
 """Where jobs keep their outputs, and which outputs are complete.
 
 A workspace is a folder under the cluster's shared ``spark.checkpoint.dir``
-(see :func:`rentsignal.session.work_root`), one per input data folder.
+(see :func:`rentsignal.session.work_root`), one per state of an input data folder.
 Every job (stage) writes its outputs with overwrite semantics and, last of
 all, a small completion marker naming a fresh run id and the run ids of the
 stages it read.  A stage is *current* when its marker exists and the run ids
@@ -18,27 +18,29 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rentsignal.session import work_root
 
 
-_CODE_FINGERPRINT: str | None = None
+#: Changes whenever outputs are laid out differently, so older ones are not read.
+LAYOUT = "2"
 
+#: The tables whose change makes saved outputs out of date.
+INPUTS = ("rentals", "fresh_rentals", "rental_files")
 
-def code_fingerprint() -> str:
-    """Hash of the package's source files."""
-    global _CODE_FINGERPRINT
-    if _CODE_FINGERPRINT is None:
-        digest = hashlib.sha1()
-        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        for folder, _, files in sorted(os.walk(package)):
-            for name in sorted(files):
-                if name.endswith(".py") or name.endswith(".sql"):
-                    with open(os.path.join(folder, name), "rb") as fh:
-                        digest.update(name.encode())
-                        digest.update(fh.read())
-        _CODE_FINGERPRINT = digest.hexdigest()[:16]
-    return _CODE_FINGERPRINT
+
+def input_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """Changes with any file of the tables: its path, its length or its time."""
+    state = []
+    for table in tables:
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{table}.parquet")
+        except AnalysisException:  # a folder need not have every table
+            continue
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        state.append((table, *files.select("path", "length", "modificationTime").agg(F.count("*"), digest).first()))
+    return repr(state)
 
 
 class Workspace:
@@ -47,14 +49,21 @@ class Workspace:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str, purpose: str = "main") -> "Workspace":
+    def for_data(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        purpose: str = "main",
+        inputs: tuple[str, ...] = INPUTS,
+        parameters: str = "",
+    ) -> "Workspace":
         """The workspace of one input folder (and purpose) under the shared root.
 
-        The folder name also fingerprints this package's code, so outputs
-        written by another version of the jobs are never picked up.
+        The folder name depends on the files of the ``inputs`` tables and on the
+        parameters, so outputs of other inputs or settings are never picked up.
         """
         name = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-        tag = hashlib.sha1(f"{name}|{purpose}|{code_fingerprint()}".encode()).hexdigest()[:16]
+        tag = hashlib.sha1(f"{name}|{purpose}|{LAYOUT}|{parameters}|{input_state(spark, data_dir, inputs)}".encode()).hexdigest()[:16]
         return cls(spark, f"{work_root(spark)}/rentsignal/{tag}")
 
     def path(self, *parts: str) -> str:
@@ -74,11 +83,18 @@ class Workspace:
             return None
         return json.loads(rows[0][0])
 
+    def begin(self, stage: str) -> None:
+        """Outputs of ``stage`` are about to be replaced: until it completes, they don't count."""
+        self._write_marker(stage, {"run_id": None, "inputs": {}, "info": {}})
+
+    def _write_marker(self, stage: str, content: dict) -> None:
+        body = json.dumps(content)
+        self.spark.createDataFrame([(body,)], "value string").coalesce(1).write.mode("overwrite").text(self._marker(stage))
+
     def complete(self, stage: str, inputs: dict[str, str] | None = None, info: dict | None = None) -> str:
         """Record ``stage`` as complete; returns its new run id."""
         run_id = uuid.uuid4().hex
-        body = json.dumps({"run_id": run_id, "inputs": inputs or {}, "info": info or {}})
-        self.spark.createDataFrame([(body,)], "value string").coalesce(1).write.mode("overwrite").text(self._marker(stage))
+        self._write_marker(stage, {"run_id": run_id, "inputs": inputs or {}, "info": info or {}})
         return run_id
 
     def run_id(self, stage: str) -> str | None:
@@ -87,7 +103,7 @@ class Workspace:
 
     def is_current(self, stage: str, upstream: list[str]) -> bool:
         m = self.marker(stage)
-        if m is None:
+        if m is None or m["run_id"] is None:
             return False
         for name in upstream:
             rid = self.run_id(name)

@@ -25,9 +25,10 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def plain_decimal(value: Column) -> Column:
-    """A double in plain decimal notation (no exponent), shortest digits kept."""
-    text = value.cast("decimal(38,18)").cast("string")
-    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    """A double in plain decimal notation; with an exponent only where plain digits would change it."""
+    text = F.when(F.abs(value) < 1, value.cast("decimal(38,37)").cast("string")).otherwise(value.try_cast("decimal(38,18)").cast("string"))
+    text = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(text.try_cast("double") == value, text).otherwise(value.cast("string"))
 
 
 def write_text_lookup(df: DataFrame, key: str, value: str, path: str) -> None:

@@ -42,7 +42,7 @@ def write_libsvm(df: DataFrame, path: str, label: str = "label", order: list[str
 def read_libsvm_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parse LibSVM lines back into (label, indices, values), in file order per part."""
     tokens = F.split(F.trim(F.col("value")), " +")
-    pairs = F.filter(F.slice(tokens, 2, WIDTH + 1), lambda t: t != "")
+    pairs = F.filter(F.slice(tokens, 2, F.size(tokens)), lambda t: t != "")
     return (
         spark.read.text(path)
         .where(F.trim(F.col("value")) != "")

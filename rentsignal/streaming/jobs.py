@@ -62,7 +62,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 def run_stream_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each micro-batch of fresh rows into the current-listings table."""
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_upsert")
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_upsert", inputs=("rentals",))
     table = KeyedTable(spark, ws.path("current_rentals"))
     _run(
         stream_table(spark, data_dir, "fresh_rentals"),
@@ -77,7 +77,7 @@ def run_stream_transform_features(spark: SparkSession, data_dir: str) -> DataFra
     chain = Chain(spark, data_dir)
     chain.ensure("fit_features")
     state = load_state(spark, chain.out("state"))
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_features")
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_features", inputs=("rentals",))
     current = KeyedTable(spark, ws.path("current_rentals"))
     features = KeyedTable(spark, ws.path("features"))
 
@@ -101,7 +101,7 @@ def run_stream_transform_features(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_stream_score_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score fresh listings as they stream in; a revision replaces its prediction."""
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_score")
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_score", inputs=("rentals",))
     scorer = IncrementalScorer(spark, data_dir, ws)
     scorer.prepare()
     _run(
@@ -123,7 +123,7 @@ def run_stream_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     the old version's -1.  Both versions are read from the version log as
     of the batch, so a replayed batch writes the same change again.
     """
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_tags")
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_tags", inputs=("rentals",))
     current = KeyedTable(spark, ws.path("current_rentals"))
     deltas_path = ws.path("tag_deltas")
 
@@ -175,7 +175,7 @@ def run_stream_entity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     The de-duplication state holds every row_id seen, so large deployments
     should use the RocksDB state store provider.
     """
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_encoders")
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_encoders", inputs=("rentals",))
     table = KeyedTable(spark, ws.path("entity_counts"), key="entity_key", order="epoch")
     rows = stream_table(spark, data_dir, "rentals").dropDuplicates(["row_id"])
     labelled = rows.select(
@@ -226,7 +226,7 @@ def run_stream_ingest_column_files(spark: SparkSession, data_dir: str) -> DataFr
     batch touched are rebuilt from all values of that drop.  A drop's files
     may land days apart: the drop's rows update as each file arrives.
     """
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_files")
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_files", inputs=("rentals",))
     values_path = ws.path("column_values")
     listings_path = ws.path("listings")
     quarantine_path = ws.path("file_quarantine")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_helpers import spark_rows
+from rentsignal.plans.workspace import Workspace
 from rentsignal.operators import geo
 from rentsignal.operators.rows import training_rows
 from rentsignal.plans import io_queries as io
@@ -187,3 +188,21 @@ def test_manager_drift_covers_scored_listings(spark, data_root):
             assert r["gap"] is None and r["code"] is None
         else:
             assert r["gap"] == pytest.approx(r["mean_prediction"] - r["training_score"])
+
+
+def test_new_or_changed_input_gets_its_own_workspace(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.range(3).write.parquet(f"{folder}/fresh_rentals.parquet")
+    before = Workspace.for_data(spark, folder).root
+    assert Workspace.for_data(spark, folder).root == before
+    assert Workspace.for_data(spark, folder, parameters="other").root != before
+    spark.range(2).write.mode("append").parquet(f"{folder}/fresh_rentals.parquet")
+    assert Workspace.for_data(spark, folder).root != before
+
+
+def test_a_stage_that_began_anew_is_not_current(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    ws.complete("fit_features")
+    assert ws.is_current("fit_features", [])
+    ws.begin("fit_features")
+    assert not ws.is_current("fit_features", [])

@@ -129,3 +129,11 @@ def test_alignment_equals_ingest(spark, data_root):
 
     data_dir = f"{data_root}/sf0.01"
     assert spark_rows(io.run_align_columns(spark, data_dir)) == spark_rows(io.run_ingest_column_files(spark, data_dir))
+
+
+def test_text_lookups_keep_small_and_long_values(spark, tmp_path):
+    values = [1 / 3000, 1e-30, 2 / 3, 1.5, 0.0, 123456.789]
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "entity_id string, value double")
+    write_text_lookup(df, "entity_id", "value", str(tmp_path / "t"))
+    back = import_text_lookup(spark, str(tmp_path / "t"))
+    assert [r["value"] for r in back.orderBy("entity_id").collect()] == values
