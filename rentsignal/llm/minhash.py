@@ -5,7 +5,8 @@ into bins, of which each keeps its smallest; an empty bin takes that of
 another, in an order fixed for the bin.  Bands of bins put similar sets into
 common buckets.  A bucket of n sets proposes n - 1 pairs, a star round one of
 them, and every pair is confirmed on the full sets.  Only where a bucket still
-holds sets of different groups after that are its other pairs looked at too.
+holds sets of different groups after that are its sets compared among each
+other, in blocks, to find the links that join those groups.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,14 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 class MinHashSettings:
     """words: length of a shingle.  percent: least Jaccard similarity of linked sets.
     bands and rows: with 25 bands of 5, a pair at 80 percent is missed once in 20,000 times,
-    one at 85 percent once in 2,000,000."""
+    one at 85 percent once in 2,000,000.  block: shingles of a crowded bucket that are compared
+    with as many others at once, about."""
 
     words: int = 5
     percent: int = 80
     bands: int = 25
     rows: int = 5
+    block: int = 1_000_000
 
 
 class WordHashes(dict[bytes, int]):
@@ -138,6 +142,73 @@ def confirm(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a binary, b binary")
 
 
+def joining_links(rows: list[tuple], percent: int) -> Iterator[tuple[bytes, bytes]]:
+    """Links that join the groups of a bucket's sets, one for each two groups that meet.
+
+    ``rows`` has (bucket, low, high, part, name, root, keys, hashes) of each set.  With
+    ``low`` and ``high`` different, only sets of different parts are compared.  Sets that
+    share an earlier band's bucket are compared there.
+    """
+    bucket, low, high = rows[0][:3]
+    part = np.array([r[3] for r in rows])
+    root = np.unique([r[5].hex() for r in rows], return_inverse=True)[1]
+    keys = np.frombuffer(b"".join(r[6] for r in rows), np.int64).reshape(len(rows), -1)
+    earlier = keys[:, : np.flatnonzero(keys[0] == bucket)[0]]
+    sizes = np.array([len(r[7]) // 8 for r in rows])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.frombuffer(b"".join(r[7] for r in rows), np.uint64), return_inverse=True)[1]
+    own = np.zeros(codes.max() + 1, bool)
+    for x in range(len(rows) - 1):
+        rest = slice(x + 1, None)
+        apart = (root[rest] != root[x]) & (100 * np.minimum(sizes[rest], sizes[x]) >= percent * np.maximum(sizes[rest], sizes[x]))
+        if low != high:
+            apart &= part[rest] != part[x]
+        if apart.any():
+            apart[apart] = (earlier[rest][apart] != earlier[x]).all(1)
+        if not apart.any():
+            continue
+        mine = codes[starts[x] : starts[x] + sizes[x]]
+        own[mine] = True
+        common = np.add.reduceat(own[codes[starts[x + 1] :]], starts[rest] - starts[x + 1], dtype=np.int64)
+        own[mine] = False
+        for y in x + 1 + np.flatnonzero(apart & (100 * common >= percent * (sizes[x] + sizes[rest] - common))):
+            if root[y] != root[x]:
+                yield rows[x][4], rows[y][4]
+                root[root == root[y]] = root[x]
+
+
+def compare_buckets(buckets: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Links (a, b) between different groups of the same bucket.
+
+    ``buckets`` has the sets of each bucket with their group's root and size.  A bucket
+    is cut into parts of bounded size, and every two parts meet in a task of their own.
+    """
+    mixed = buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.sum("n_shingles") / settings.block).alias("parts"))
+    part = F.pmod(F.xxhash64("shingle_set"), "parts").alias("part")
+    visits = buckets.join(mixed.where("low < high").select("bucket", "parts"), "bucket").select("shingle_set", "root", F.struct("bucket", "parts", part).alias("visit"))
+    visits = visits.groupBy("shingle_set", "root").agg(F.collect_list("visit").alias("visits"))  # one for each band at most
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = bin_orders(settings.bands * settings.rows)
+        for batch in text_slices(batches):
+            sets = [shingles(t, settings.words) for t in batch["text"].to_pylist()]
+            keys = [bucket_keys(s, orders, settings).tobytes() for s in sets]
+            yield pa.RecordBatch.from_pydict({"name": batch["shingle_set"], "root": batch["root"], "visits": batch["visits"], "keys": pa.array(keys, pa.binary()), "hashes": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            if found := list(joining_links(list(group), settings.percent)):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
+
+    visit = "array<struct<bucket: bigint, parts: bigint, part: bigint>>"
+    sets = visits.join(texts, "shingle_set").select("shingle_set", "root", "visits", "text").mapInArrow(hashed, f"name binary, root binary, visits {visit}, keys binary, hashes binary")
+    sets = sets.select("name", "root", "keys", "hashes", F.explode("visits").alias("v")).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("v.parts") - 1)).alias("other"))
+    meeting = ["bucket", "low", "high"]
+    sets = sets.select("v.bucket", F.least("v.part", "other").alias("low"), F.greatest("v.part", "other").alias("high"), "v.part", "name", "root", "keys", "hashes")
+    return sets.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(links, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -148,7 +219,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     the same result; a null doc_id is never a component's id unless it has no other.
     """
     sketches = saved(sketch(docs, settings), "sketches")
-    members = sketches.where("n_shingles > 0").select("shingle_set", F.explode("buckets").alias("bucket"))
+    members = sketches.where("n_shingles > 0").select("shingle_set", "n_shingles", F.explode("buckets").alias("bucket"))
     # Buckets with one set propose nothing; copies of a set count as one.
     stars = members.groupBy("bucket").agg(F.min("shingle_set").alias("b"), F.max("shingle_set").alias("last")).where("b < last").drop("last")
     crowded = saved(members.join(stars, "bucket").distinct(), "buckets")
@@ -162,13 +233,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     roots = components(links)
 
     # Sets that share a bucket but no group yet may still be linked, past the star's middle.
-    grouped = crowded.join(roots, crowded["shingle_set"] == roots["node"], "left").select("bucket", "shingle_set", "b", F.coalesce("root", "shingle_set").alias("root"))
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    open_sets = saved(grouped.join(mixed, "bucket"), "open-buckets")
-    one, two = open_sets.alias("one"), open_sets.alias("two")
-    apart = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") < F.col("two.root")) & (F.col("one.shingle_set") != F.col("one.b")) & (F.col("two.shingle_set") != F.col("two.b")))
-    more = apart.select(F.least("one.shingle_set", "two.shingle_set").alias("b"), F.greatest("one.shingle_set", "two.shingle_set").alias("a")).distinct()
-    links = links.union(saved(confirm(more.select("a", "b"), texts, settings), "links"))
+    grouped = crowded.join(roots, crowded["shingle_set"] == roots["node"], "left").select("bucket", "shingle_set", "n_shingles", F.coalesce("root", "shingle_set").alias("root"))
+    links = links.union(saved(compare_buckets(saved(grouped, "groups"), texts, settings), "links"))
     roots = components(links)
 
     named = sketches.join(roots, sketches["shingle_set"] == roots["node"], "left")

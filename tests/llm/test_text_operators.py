@@ -68,7 +68,8 @@ def test_repeated_strings_match_a_search_for_every_string(docs):
         assert in_order(got) == in_order(want)
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def groups_of_all_pairs(docs, percent):
+    """(doc_id, shingles, smallest linked doc_id) of each row, by comparing every pair."""
     texts = ids_and_texts(docs)
     sets = []
     for _, t in texts:
@@ -77,12 +78,30 @@ def test_near_duplicates_match_all_pairs(docs):
     group = list(range(len(sets)))
     for a, x in enumerate(sets):
         for b, y in enumerate(sets[:a]):
-            if x and y and 100 * len(x & y) >= 80 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 group = [group[b] if g == group[a] else g for g in group]
     smallest = lambda g: min((i for (i, _), h in zip(texts, group) if h == g and i is not None), default=None)
-    want = [(i, len(s), smallest(g)) for (i, _), s, g in zip(texts, sets, group)]
+    return in_order((i, len(s), smallest(g)) for (i, _), s, g in zip(texts, sets, group))
+
+
+def test_near_duplicates_match_all_pairs(docs):
     got = near_duplicates(docs, MinHashSettings()).collect()
-    assert in_order((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == in_order(want)
+    assert in_order((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == groups_of_all_pairs(docs, 80)
+
+
+@pytest.mark.parametrize("block", [3_000, 1_000_000])
+def test_edited_copies_around_the_threshold_lose_no_link(spark, block):
+    rand, base, rows = random.Random(9), prose(150).split(), []
+    for i in range(150):
+        words = list(base)
+        for _ in range(rand.randint(0, 9)):
+            words[rand.randrange(len(words))] = rand.choice(WORDS)
+        rows.append((i, " ".join(words), None, None))
+    edited = spark.createDataFrame(rows, SCHEMA)
+    got = near_duplicates(edited, MinHashSettings(percent=85, block=block)).collect()
+    want = groups_of_all_pairs(edited, 85)
+    assert 1 < len({w[2] for w in want}) < 150
+    assert in_order((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == want
 
 
 def test_repetition_matches_a_search_for_every_window(docs):
