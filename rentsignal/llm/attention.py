@@ -54,18 +54,19 @@ class AttentionModel:
     def forward(self, window: np.ndarray) -> tuple:
         w = self.weights
         place = np.where(window < 0, INPUTS, np.minimum(window, INPUTS - 1))
-        x = w["embed"][place] + w["place"]
         # The id to predict comes one place after what the model has seen.
-        seen = np.concatenate([np.zeros_like(x[:, :1]), x[:, :-1]], 1)
+        seen = np.zeros((*place.shape, w["embed"].shape[1]), np.float32)
+        np.add(w["embed"][place[:, :-1]], w["place"][:-1], out=seen[:, 1:])
         q, k, v = seen[:, HALF:] @ w["query"], seen @ w["key"], seen @ w["value"]
-        att = q @ k.transpose(0, 2, 1) * np.float32(q.shape[-1] ** -0.5) + MASK
-        att = np.exp(att - att.max(-1, keepdims=True))
-        att /= att.sum(-1, keepdims=True)
-        h = seen[:, HALF:] + att @ v
-        logits = h @ w["out"] + w["bias"]
-        logits -= logits.max(-1, keepdims=True)
-        chance = np.exp(logits)
-        chance /= chance.sum(-1, keepdims=True)
+        att = q @ k.transpose(0, 2, 1)
+        att *= np.float32(q.shape[-1] ** -0.5)
+        att += MASK
+        softmax(att)
+        h = att @ v
+        h += seen[:, HALF:]
+        chance = h @ w["out"]
+        chance += w["bias"]
+        softmax(chance)
         return place, seen, q, k, v, att, h, chance
 
     def train(self, texts: list[np.ndarray], steps: int = 600, batch: int = 64, rate: float = 0.01) -> None:
@@ -107,7 +108,7 @@ class AttentionModel:
         np.add.at(grads["embed"], place, dx)
         return grads
 
-    def score(self, ids: list[np.ndarray], batch: int = 1024) -> np.ndarray:
+    def score(self, ids: list[np.ndarray], batch: int = 256) -> np.ndarray:
         """log10 chance of every id, all texts in a row."""
         halves, first = self.windows(ids)
         scored, out = np.flatnonzero(~first), []
@@ -120,5 +121,12 @@ class AttentionModel:
         return np.concatenate(out or [np.zeros(0)]) + self.within[np.concatenate(ids)] if ids else np.zeros(0)
 
 
+def softmax(x: np.ndarray) -> None:
+    """Turn the last axis into chances, in place."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
+
+
 def class_of(rank: np.ndarray) -> np.ndarray:
     return np.where(rank < OWN, rank, OWN + rank % (CLASSES - OWN))
