@@ -17,7 +17,7 @@ HALF = 16
 CLASSES = 128
 OWN = 96  # classes that hold a single id
 INPUTS = 4096  # ids with an embedding of their own; the rest share one
-MASK = np.where(np.arange(2 * HALF) <= np.arange(HALF)[:, None] + HALF, 0, -1e9).astype(np.float32)
+MASK = (np.arange(2 * HALF) <= np.arange(HALF)[:, None] + HALF).astype(np.float32)
 
 
 @dataclass
@@ -56,15 +56,15 @@ class AttentionModel:
         place = np.where(window < 0, INPUTS, np.minimum(window, INPUTS - 1))
         # The id to predict comes one place after what the model has seen.
         seen = np.zeros((*place.shape, w["embed"].shape[1]), np.float32)
-        np.add(w["embed"][place[:, :-1]], w["place"][:-1], out=seen[:, 1:])
-        q, k, v = seen[:, HALF:] @ w["query"], seen @ w["key"], seen @ w["value"]
+        np.add(w["embed"].take(place[:, :-1], 0), w["place"][:-1], out=seen[:, 1:])
+        late = np.ascontiguousarray(seen[:, HALF:])
+        q = times(late, w["query"] * np.float32(late.shape[-1] ** -0.5))
+        k, v = times(seen, w["key"]), times(seen, w["value"])
         att = q @ k.transpose(0, 2, 1)
-        att *= np.float32(q.shape[-1] ** -0.5)
-        att += MASK
-        softmax(att)
+        softmax(att, MASK)
         h = att @ v
-        h += seen[:, HALF:]
-        chance = h @ w["out"]
+        h += late
+        chance = times(h, w["out"])
         chance += w["bias"]
         softmax(chance)
         return place, seen, q, k, v, att, h, chance
@@ -97,8 +97,8 @@ class AttentionModel:
         dh = d @ w["out"].T
         datt = dh @ v.transpose(0, 2, 1)
         dv = att.transpose(0, 2, 1) @ dh
-        ds = att * (datt - (datt * att).sum(-1, keepdims=True)) * size
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+        ds = att * (datt - (datt * att).sum(-1, keepdims=True))
+        dq, dk = ds @ k * size, ds.transpose(0, 2, 1) @ q  # q is scaled already
         grads |= {"query": sums(seen[:, HALF:], dq), "key": sums(seen, dk), "value": sums(seen, dv)}
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, HALF:] += dh + dq @ w["query"].T
@@ -121,11 +121,21 @@ class AttentionModel:
         return np.concatenate(out or [np.zeros(0)]) + self.within[np.concatenate(ids)] if ids else np.zeros(0)
 
 
-def softmax(x: np.ndarray) -> None:
-    """Turn the last axis into chances, in place."""
-    x -= x.max(-1, keepdims=True)
+def times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` as a single product over all windows."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
+def softmax(x: np.ndarray, mask: np.ndarray | None = None) -> None:
+    """Turn the last axis into chances, in place; those off the mask are 0.
+
+    Values are held between -60 and 60, where their powers need no common shift.
+    """
+    np.clip(x, np.float32(-60), np.float32(60), out=x)
     np.exp(x, out=x)
-    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
+    if mask is not None:
+        x *= mask
+    x *= (1 / (x @ np.ones(x.shape[-1], x.dtype)))[..., None]
 
 
 def class_of(rank: np.ndarray) -> np.ndarray:
