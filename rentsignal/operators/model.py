@@ -121,6 +121,20 @@ def predict(model: RandomForestClassificationModel, df: DataFrame, keep: list[st
     return scored.select(*keep, F.col("prediction").cast("double").alias("prediction"))
 
 
+def class_chances(model: RandomForestClassificationModel, df: DataFrame, weights: list[float], keep: list[str]) -> DataFrame:
+    """Each row's chances of low, medium and high interest.
+
+    ``weights`` says how often training used a row of each class; the forest's
+    shares are divided by them, which undoes the rebalancing.
+    """
+    data = assemble(df.select(*keep, *[c for c in SLOT_COLUMNS if c not in keep]))
+    by_class = F.array(*map(F.lit, weights))
+    parts = F.transform(vector_to_array("shares"), lambda share, i: share / by_class[i])
+    total = F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
+    scored = model.setFeaturesCol(VECTOR).setProbabilityCol("shares").transform(data).withColumn("parts", parts)
+    return scored.select(*keep, *((F.col("parts")[i] / total).alias(name) for i, name in enumerate(("low", "medium", "high"))))
+
+
 def tree_summary(model: RandomForestClassificationModel) -> list[tuple[int, int, int]]:
     """(tree_id, depth, nodes) for every tree of the forest."""
     return [(i, int(t.depth), int(t.numNodes)) for i, t in enumerate(model.trees)]

@@ -490,6 +490,42 @@ SELECT count(*)::BIGINT AS current_rows,
 FROM current_rows"""
 
 
+# -- what the feed resends ------------------------------------------------------------
+
+
+def building_turnover(fresh: DataFrame) -> DataFrame:
+    """Buildings and arrival months in which over half of the deliveries were seen before.
+
+    The first version of a listing is new, each later one a revision, and a
+    further copy of a version a re-delivery.  One shuffle on row_id serves both
+    the copies and the order of versions.
+    """
+    rows = fresh.select("row_id", "received_at", "building_id").repartition("row_id")
+    versions = rows.groupBy("row_id", "received_at").agg(F.min("building_id").alias("building_id"), F.count("*").alias("n"))
+    first = F.min("received_at").over(Window.partitionBy("row_id"))
+    versions = versions.withColumn("revised", (F.col("received_at") > first).cast("bigint"))
+    month = F.date_format("received_at", "yyyy-MM").alias("month")
+    totals = versions.groupBy("building_id", month).agg(
+        F.sum("n").alias("deliveries"), F.coalesce(F.sum("revised"), F.lit(0)).cast("bigint").alias("revisions"), F.sum(F.col("n") - 1).alias("redeliveries")
+    )
+    return totals.where("2 * (revisions + redeliveries) > deliveries")
+
+
+def run_building_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeds that resend stale listings, by building and month."""
+    return building_turnover(read_fresh_rentals(spark, data_dir))
+
+
+BUILDING_TURNOVER_SQL = """WITH versions AS (
+    SELECT row_id, received_at, min(building_id) AS building_id, count(*) AS n,
+           received_at > min(received_at) OVER (PARTITION BY row_id) AS revised
+    FROM fresh_rentals GROUP BY row_id, received_at
+)
+SELECT building_id, strftime(received_at, '%Y-%m') AS month, sum(n)::BIGINT AS deliveries,
+       count(*) FILTER (WHERE revised)::BIGINT AS revisions, sum(n - 1)::BIGINT AS redeliveries
+FROM versions GROUP BY ALL HAVING 2 * (revisions + redeliveries) > deliveries"""
+
+
 # -- sampling -----------------------------------------------------------------------
 
 def _u(seed: int, key: str) -> str:

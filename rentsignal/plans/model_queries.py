@@ -53,6 +53,17 @@ def run_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.table("predictions")
 
 
+def run_interest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of low, medium and high interest for each fresh listing, written with their keys."""
+    chain = Chain(spark, data_dir)
+    chain.ensure("transform_features")
+    chain.ensure("train_and_evaluate")
+    weights = [chain.params.low_rate, *(float(chain.params.copies[c]) for c in (1.0, 2.0))]
+    forest = mdl.load_forest(chain.out("forest"))
+    save_table(mdl.class_chances(forest, chain.table("fresh_features"), weights, ["row_id", "listing_id"]), chain.out("chances"))
+    return chain.table("chances")
+
+
 def run_train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four jobs in order, resuming from the last complete one."""
     return Chain(spark, data_dir).run_all()

@@ -38,18 +38,38 @@ def test_truncated_file_is_quarantined_and_its_values_absent(spark):
 
 def test_body_must_be_exactly_one_object(spark):
     df = spark.createDataFrame(
-        [('{"1": 1}',), ('{"1": 1} {"2": 2}',), ('{"1": 1} xx',), ("[1, 2]",), ('  {"1": 1}  ',), ("{}",), ('{"1": 1',)],
+        [("\n\t{\"1\": 1}\r\n",), ("{'1': 1}",), ('{"1": NaN}',), ('{"1": 1}',), ('{"1": 1} {"2": 2}',), ('{"1": 1} xx',), ("[1, 2]",), ('  {"1": 1}  ',), ("{}",), ('{"1": 1',)],
         "body string",
     )
-    assert [r[0] for r in df.select(cf.body_is_object(F.col("body"))).collect()] == [True, False, False, False, True, True, False]
+    assert [r[0] for r in df.select(cf.body_is_object(F.col("body"))).collect()] == [True, False, False, True, False, False, False, True, True, False]
 
 
-def test_wrong_type_is_an_error(spark):
-    bodies = dict(TRAIN_BODIES, price='{"1": "cheap"}')
+@pytest.mark.parametrize("attribute, value", [("price", '"cheap"'), ("price", "true"), ("manager_id", "7"), ("manager_id", '["a"]'), ("features", '["a", 1]'), ("features", '"a"')])
+def test_wrong_type_is_an_error(spark, attribute, value):
+    bodies = {**TRAIN_BODIES, attribute: f'{{"1": {value}}}'}
     with pytest.raises(Exception, match="wrong type"):
         cf.keyed_values(files_frame(spark, [(0, "train", bodies)])).collect()
 
 
+def test_key_in_two_files_of_an_attribute_is_reported(spark):
+    files = files_frame(spark, [(0, "train", TRAIN_BODIES)])
+    again = files.where("attribute = 'price'").withColumn("path", F.lit("more")).withColumn("body", F.lit('{"1": 1}'))
+    listings, conflicts, _ = cf.ingest(files.union(again))
+    assert [r[0] for r in conflicts.collect()] == ["1"]
+    assert [r["row_id"] for r in listings.collect()] == ["2"]
+
+
+def test_column_files_are_read_from_a_folder(spark, tmp_path):
+    for attribute, body in TRAIN_BODIES.items():
+        path = tmp_path / "train" / f"train_{attribute}"
+        path.mkdir(parents=True)
+        (path / "part-00000").write_text(body + "\n", encoding="utf-8")
+    want, _, _ = cf.ingest(files_frame(spark, [(0, "train", TRAIN_BODIES)]))
+    got, conflicts, quarantine = cf.ingest(cf.read_column_folder(spark, str(tmp_path)))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert conflicts.count() == quarantine.count() == 0
+
+
 def test_row_in_two_drops_is_reported(spark):
     test_bodies = {k: v for k, v in TRAIN_BODIES.items() if k != "interest_level"}
     listings, conflicts, _ = cf.ingest(files_frame(spark, [(0, "train", TRAIN_BODIES), (1, "test", test_bodies)]))

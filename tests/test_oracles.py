@@ -40,6 +40,7 @@ CASES = {
     "undersample_rebalance": (lq.run_undersample_rebalance, lq.UNDERSAMPLE_REBALANCE_SQL),
     "two_class_labels": (lq.run_two_class_labels, lq.TWO_CLASS_LABELS_SQL),
     "description_tfidf": (lq.run_description_tfidf, lq.DESCRIPTION_TFIDF_SQL),
+    "building_turnover": (lq.run_building_turnover, lq.BUILDING_TURNOVER_SQL),
     "manager_leaderboard": (lq.run_manager_leaderboard, lq.MANAGER_LEADERBOARD_SQL),
 }
 
