@@ -128,6 +128,11 @@ def test_forest_laws(spark, tmp_path):
     scored = mdl.predict(forest, data, keep=["row_id", "label"])
     assert {r[0] for r in scored.select("prediction").distinct().collect()} <= {0.0, 1.0, 2.0}
     assert mdl.accuracy_row(scored).first()["accuracy"] > 0.95
+    chances = mdl.class_chances(forest, data, [0.55, 2.0, 6.0], ["row_id"]).join(scored, "row_id").collect()
+    for r in chances:
+        weighted = [0.55 * r["low"], 2 * r["medium"], 6 * r["high"]]
+        assert r["low"] + r["medium"] + r["high"] == pytest.approx(1, abs=1e-9)
+        assert weighted[int(r["prediction"])] == pytest.approx(max(weighted))
     path = str(tmp_path / "forest")
     mdl.save_forest(forest, path)
     loaded = mdl.load_forest(path)
