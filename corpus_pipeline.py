@@ -14,7 +14,7 @@ from rentsignal.llm.batches import saved
 from rentsignal.llm.language_id import UNKNOWN, identify, train_languages
 from rentsignal.llm.minhash import near_duplicates
 from rentsignal.llm.packing import pack
-from rentsignal.llm.repeats import remove_repeats
+from rentsignal.llm.repeats import remove_passages
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.subwords import tokenizer_path
 
@@ -42,13 +42,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without long strings that occur more than once; a character cut in half goes whole.
+    """Without passages of over 50 words that occur more than once.
 
     Documents of which nothing is left go too.
     """
-    done = remove_repeats(docs).where("length(kept_text) > 0 or n_bytes = 0")
-    text = F.col("kept_text").cast("string")
-    done = done.withColumn("text", F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(F.make_valid_utf8(text), "\ufffd", "")))
+    done = remove_passages(docs).where("length(kept_text) > 0 or n_bytes = 0")
+    done = done.withColumn("text", F.col("kept_text").cast("string"))
     return done.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

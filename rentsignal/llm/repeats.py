@@ -6,12 +6,15 @@ whose strings share a hash is a segment.  Segments whose hash or whole text is
 unique need no comparison; the others of a hash are compared by merging their
 Burrows-Wheeler transforms.  Hashes with more segments than one task should
 hold are compared string by string instead, counted across all tasks.
+
+Passages of words are found in the same way, in texts that have a digest of
+fixed size in place of each word.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +27,7 @@ from rentsignal.llm.interleave import merged_order
 
 BASE = 0x9E3779B97F4A7C15 | 1
 PLACE_BITS = 31
-BLOCK = 8  # bytes that the transforms take as one symbol
+BLOCK = 8  # bytes that the transforms take as one symbol, and of a word's digest
 SEGMENT = "anchor bigint, segment bigint, start bigint, strings bigint, lead bigint"
 
 
@@ -81,7 +84,7 @@ def segments(text: bytes, settings: RepeatSettings) -> list[np.ndarray]:
 
 
 def text_key() -> Column:
-    return F.unhex(F.md5("text")).alias("text_key")
+    return F.unhex(F.md5(utf8())).alias("text_key")
 
 
 def find_segments(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
@@ -96,7 +99,7 @@ def find_segments(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
                 columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *columns], ["text_key", *(x.split()[0] for x in SEGMENT.split(", "))])
 
-    return docs.select(text_key(), "text").mapInArrow(find, f"text_key binary, {SEGMENT}")
+    return docs.select("text_key", "text").mapInArrow(find, f"text_key binary, {SEGMENT}")
 
 
 def repeated_strings(texts: list[bytes], leads: list[int], least: int) -> list[np.ndarray]:
@@ -174,17 +177,9 @@ def count_strings(pieces: DataFrame, least: int) -> DataFrame:
     return strings.join(repeated, "string").groupBy("anchor", "segment").agg(runs.alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """``docs`` with n_bytes, n_removed, n_spans and kept_text in place of text.
-
-    Every byte covered by a string of ``settings.least`` bytes that also starts
-    anywhere else is removed, in whichever document; overlaps count, and strings are
-    judged on the input.  kept_text is binary: the rest of the UTF-8 bytes in order.
-    Null texts count as empty.  Repeated rows repeat each other, so their long texts go.
-    Needs columns doc_id and text; all others are returned as they are.
-    """
+def find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """(text_key, runs): where the repeated strings of each text start.  Needs columns text_key and text."""
     least = settings.least
-    texts = docs.select("doc_id", utf8())
     found = saved(find_segments(texts, settings), "segments")
     common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # Copies of a text have the same segments; one row stands for them all.
@@ -196,7 +191,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     # One text of each segment that has others to be compared with.
     wanted = kinds.join(crowds, "anchor").groupBy("one.text_key").agg(F.collect_list(F.struct("anchor", "segment", "segments", "one.start", "one.strings", "one.lead")).alias("wanted"))
-    sources = texts.select("doc_id", text_key(), "text").join(wanted, "text_key")
+    sources = texts.join(wanted, "text_key")
     one = sources.select("text", F.explode("wanted").alias("w"))
     piece = F.substring("text", F.col("w.start").cast("int") + 1, (F.col("w.strings") + least - 1).cast("int")).alias("piece")
     pieces = saved(one.select("w.anchor", "w.segment", "w.segments", "w.lead", piece), "pieces")
@@ -208,8 +203,68 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     # A segment that occurs twice is repeated as a whole.
     judged = found.join(kinds.select("anchor", "segment", F.col("n").alias("total")), ["anchor", "segment"]).join(runs, ["anchor", "segment"], "left")
     judged = judged.withColumn("runs", F.when(F.col("total") > 1, F.array(F.lit(0).cast("bigint"), "strings")).otherwise(F.col("runs"))).where("runs is not null")
-    spans = judged.groupBy("text_key").agg(F.collect_list(F.transform("runs", lambda r: r + F.col("start"))).alias("runs"))
+    return judged.groupBy("text_key").agg(F.collect_list(F.transform("runs", lambda r: r + F.col("start"))).alias("runs"))
+
+
+def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+    """``docs`` with n_bytes, n_removed, n_spans and kept_text in place of text.
+
+    Every byte covered by a string of ``settings.least`` bytes that also starts
+    anywhere else is removed, in whichever document; overlaps count, and strings are
+    judged on the input.  kept_text is binary: the rest of the UTF-8 bytes in order.
+    Null texts count as empty.  Repeated rows repeat each other, so their long texts go.
+    Needs columns doc_id and text; all others are returned as they are.
+    """
+    spans = find_repeats(docs.select(text_key(), utf8()), settings)
+    return without(docs, spans, lambda text, runs: runs + [0, settings.least - 1])
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """Where each word starts, and the text's end.
+
+    Words lie between white space; a Chinese or Japanese character is one by itself.
+    """
+    b = np.frombuffer(b" " + text, np.uint8)
+    space = (b == 32) | (b >= 9) & (b <= 13)
+    alone = (b >= 0xE3) & (b <= 0xE9)  # first of three bytes
+    new = space[:-1] | alone[1:]
+    new[3:] |= alone[1:-3]
+    return np.append(np.flatnonzero(new & ~space[1:]), len(text))
+
+
+def word_digests(text: bytes) -> bytes:
+    """The text with BLOCK bytes in place of each word, the same for equal words."""
+    start = word_starts(text)
+    up, down = powers(len(text))
+    b = np.frombuffer(text, np.uint8)
+    space = (b == 32) | (b >= 9) & (b <= 13)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(np.where(space, np.uint64(0), b + np.uint64(1)) * up[:-1], out=sums[1:])
+    return mix(mix((sums[start[1:]] - sums[start[:-1]]) * down[start[:-1]])).tobytes()
+
+
+def remove_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+    """What remove_repeats() returns, but without the passages of ``words`` words that occur more than once.
+
+    Words are removed whole, with the white space after them; how much white space
+    lies between words makes no difference.
+    """
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_pydict({"text_key": batch["text_key"], "text": pa.array(map(word_digests, batch["text"].to_pylist()), pa.binary())})
+
+    def places(text: bytes, runs: np.ndarray) -> np.ndarray:
+        first = -(-runs // BLOCK)  # only strings that start with a word count
+        first = first[first[:, 0] < first[:, 1]]
+        return word_starts(text)[first + [0, words - 1]]
+
+    texts = docs.select(text_key(), utf8()).mapInArrow(digests, "text_key binary, text binary")
+    return without(docs, find_repeats(texts, RepeatSettings(least=words * BLOCK, gram=8 * BLOCK)), places)
+
 
+def without(docs: DataFrame, spans: DataFrame, places: Callable[[bytes, np.ndarray], np.ndarray]) -> DataFrame:
+    """``docs`` without the bytes that ``places`` makes of a text and its runs: starts and ends, a pair to a row."""
     others = [c for c in docs.columns if c != "text"]
     names = {c: f"other_{i}" for i, c in enumerate(others)}
     rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), utf8())
@@ -220,9 +275,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
             sizes, removed, count, kept = [], [], [], []
             for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
                 change = np.zeros(len(text) + 1, np.int32)
-                ends = np.array([x for r in runs or [] for x in r], np.int64).reshape(-1, 2)
+                ends = places(text, np.array([x for r in runs or [] for x in r], np.int64).reshape(-1, 2))
                 np.add.at(change, ends[:, 0], 1)
-                np.add.at(change, ends[:, 1] + least - 1, -1)
+                np.add.at(change, ends[:, 1], -1)
                 gone = np.cumsum(change[:-1]) > 0
                 sizes.append(len(text))
                 removed.append(int(gone.sum()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from rentsignal.llm.language_id import identify, train_languages
 from rentsignal.llm.minhash import MinHashSettings, near_duplicates
 from rentsignal.llm.packing import pack
-from rentsignal.llm.repeats import RepeatSettings, remove_repeats
+from rentsignal.llm.repeats import RepeatSettings, remove_passages, remove_repeats
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.scoring import score_texts
 from rentsignal.llm.subwords import tokenizer_path, word_ids
@@ -68,6 +69,22 @@ def test_repeated_strings_match_a_search_for_every_string(docs):
         assert in_order(got) == in_order(want)
 
 
+def test_passages_of_over_fifty_words_are_removed_however_short_the_words(spark, docs):
+    short, fifty = "of a b to it " * 5 + prose(26), prose(50)
+    chinese = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
+    more = [f"{prose(9)} {short} {prose(9)}", f"x {short.replace(' ', '  ')}", f"p {fifty} q", f"r {fifty} s", f"{chinese}y z", chinese]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(more, 100)), "doc_id bigint, text string"))
+    split = lambda t: re.findall(rb"[\xe3-\xe9]..|[^\s\xe3-\xe9]+", t, re.DOTALL)
+    texts = [(i, split(t)) for i, t in ids_and_texts(docs)]
+    seen = Counter(tuple(t[i : i + 51]) for _, t in texts for i in range(len(t) - 50))
+    gone = lambda t, k: any(seen[tuple(t[i : i + 51])] > 1 for i in range(max(0, k - 50), min(k, len(t) - 51) + 1))
+    want = [(i, [w for k, w in enumerate(t) if not gone(t, k)]) for i, t in texts]
+    got = [(r["doc_id"], split(r["kept_text"])) for r in remove_passages(docs).collect()]
+    assert in_order(got) == in_order(want)
+    kept = {i: len(t) for i, t in got}
+    assert [kept[i] for i in range(100, 106)] == [18, 1, 52, 52, 2, 0]
+
+
 def groups_of_all_pairs(docs, percent):
     """(doc_id, shingles, smallest linked doc_id) of each row, by comparing every pair."""
     texts = ids_and_texts(docs)
