@@ -2,12 +2,13 @@
 
 The chance of a word is a mix of two: how often the corpus has it, counted
 over all of it, and how likely its subwords are to follow the text so far, by
-a self-attention model.  The first knows common words, the second spells rare
-and new ones.
+a self-attention model.  The first knows the words of the corpus only, the
+second spells any, so new words cost what their subwords cost.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -73,7 +74,8 @@ def score_texts(
 
     Words and each text's end are tokens.  base_score is the log10 chance of the
     text by word counts alone, with half a count added to every word and to one
-    unknown; score that by the mix, in which the attention model has ``share``.
+    unknown; score that by the mix, in which the attention model has ``share`` and
+    the plain word counts the rest, so the chances of all texts sum to one at most.
     All of ``corpus`` is counted; the attention weights are fitted on
     ``sample_texts`` of its texts.  Counts of the ``common_words`` most frequent
     words go to every task, the others are joined.  Null texts count as empty: an
@@ -109,7 +111,7 @@ def score_texts(
             n = np.fromiter((common.get(w, -1) for w in flat), np.int64, len(flat))
             known = n >= 0
             base = (np.maximum(n, 0) + 0.5) / space
-            mixed = np.log10((1 - share) * base + share * 10.0**spelled)
+            mixed = np.log10((1 - share) * np.maximum(n, 1) / max(total, 1) + share * 10.0**spelled)
             per_text = lambda x: np.add.reduceat(np.where(known, x, 0.0), starts)
             rare = [[{"word": flat[i], "spelled": spelled[i]} for i in s + np.flatnonzero(~known[s : s + k])] for s, k in zip(starts, sizes)]
             yield pa.RecordBatch.from_pydict({
@@ -123,7 +125,8 @@ def score_texts(
     scored = saved(docs.select("doc_id", utf8()).mapInArrow(score, schema), "scores")
     rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.spelled")
     base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(space)
-    mixed = F.log10((1 - share) * base + share * F.pow(F.lit(10.0), "spelled"))
+    mixed = F.log10((1 - share) * F.col("n") / max(total, 1) + share * F.pow(F.lit(10.0), "spelled"))
+    mixed = F.coalesce(mixed, F.col("spelled") + math.log10(share))  # a new word; the sum could be too small for a number
     more = rare.join(words, "word", "left").groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(mixed).alias("more_score"))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return scored.join(more, "row", "left").select(

@@ -178,6 +178,14 @@ def test_scores_count_words_over_the_whole_corpus(docs):
     assert in_order((r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 3)) for r in rows) == in_order(want)
 
 
+def test_chances_of_texts_sum_to_one_at_most(spark, docs):
+    made_up = [f"zq{i}" for i in range(5000)] + ["q7x" * 2000]
+    texts = spark.createDataFrame(list(enumerate(made_up)), "doc_id bigint, text string")
+    scores = [r["score"] for r in score_texts(texts, docs.where("doc_id in (3, 4, 5)"), tokenizer_path()).orderBy("doc_id").collect()]
+    assert sum(10**s for s in scores) <= 1
+    assert -math.inf < scores[-1] < -1000
+
+
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     scores = score_texts(docs.where("doc_id % 5 = 1"), docs.where("doc_id % 5 <> 1"), tokenizer_path())
