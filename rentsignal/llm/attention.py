@@ -25,6 +25,8 @@ class AttentionModel:
     rank: np.ndarray  # place of each id by frequency
     within: np.ndarray  # log10 chance of each id within its class
     weights: dict[str, np.ndarray]
+    moments: dict[str, np.ndarray]  # running means of each weight's gradient and of its square
+    steps: float = 0
 
     @classmethod
     def start(cls, counts: np.ndarray, size: int = 32) -> AttentionModel:
@@ -38,7 +40,7 @@ class AttentionModel:
         shapes = {"embed": (INPUTS + 1, size), "place": (2 * HALF, size), "query": (size, size), "key": (size, size), "value": (size, size), "out": (size, CLASSES)}
         weights = {n: (draw.standard_normal(s) * (0.1 if n in ("embed", "place") else size**-0.5)).astype(np.float32) for n, s in shapes.items()}
         weights["bias"] = np.log(np.maximum(total, 1e-9) / total.sum()).astype(np.float32)
-        return cls(rank, np.log10((counts + 0.5) / total[own]), weights)
+        return cls(rank, np.log10((counts + 0.5) / total[own]), weights, {n: np.zeros((2, *w.shape), np.float32) for n, w in weights.items()})
 
     def windows(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Ranks of all texts' ids in halves, and which halves are context only (the start of a text)."""
@@ -69,20 +71,32 @@ class AttentionModel:
         softmax(chance)
         return place, seen, q, k, v, att, h, chance
 
-    def train(self, texts: list[np.ndarray], steps: int = 600, batch: int = 64, rate: float = 0.01) -> None:
-        """Fit the weights by Adam on windows drawn from ``texts``."""
+    def train(self, texts: list[np.ndarray], rate: float, draw: np.random.Generator, batch: int = 128) -> int:
+        """Fit the weights by Adam on all windows of ``texts``, each once; returns how many there are."""
         halves, first = self.windows(texts)
-        scored, draw = np.flatnonzero(~first), np.random.default_rng(6)
-        moments = {n: (np.zeros_like(x), np.zeros_like(x)) for n, x in self.weights.items()}
-        for step in range(1, steps + 1 if len(scored) else 1):
-            at = draw.choice(scored, batch)
+        scored = draw.permutation(np.flatnonzero(~first))
+        for at in np.array_split(scored, -(-len(scored) // batch)):
+            self.steps += 1
             window = np.concatenate([halves[at - 1], halves[at]], 1)
             for name, grad in self.gradients(window).items():
-                m, s = moments[name]
+                m, s = self.moments[name]
                 m += 0.1 * (grad - m)
                 s += 0.01 * (grad * grad - s)
-                fade = rate * (1 - step / (steps + 1))
-                self.weights[name] -= (fade * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                self.weights[name] -= (rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-8)).astype(np.float32)
+        return len(scored)
+
+    def state(self) -> np.ndarray:
+        """All that training changes, as one array.  States of models trained apart can be averaged."""
+        return np.concatenate([[self.steps], *(x.ravel() for n, w in self.weights.items() for x in (w, self.moments[n]))])
+
+    def with_state(self, state: np.ndarray) -> AttentionModel:
+        """A model of its own with that state."""
+        weights, moments, at = {}, {}, 1
+        for name, old in self.weights.items():
+            three = state[at : at + 3 * old.size].astype(np.float32).reshape(3, *old.shape)
+            weights[name], moments[name] = three[0], three[1:]
+            at += three.size
+        return AttentionModel(self.rank, self.within, weights, moments, float(state[0]))
 
     def gradients(self, window: np.ndarray) -> dict[str, np.ndarray]:
         w, size = self.weights, np.float32(self.weights["query"].shape[0] ** -0.5)
@@ -92,20 +106,23 @@ class AttentionModel:
         d = chance.copy()
         np.put_along_axis(d, c := class_of(np.maximum(target, 0))[..., None], np.take_along_axis(d, c, 2) - 1, 2)
         d *= (real / max(1, real.sum()))[..., None].astype(np.float32)
-        sums = lambda a, b: np.einsum("bti,btj->ij", a, b, optimize=True)
+        sums = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
         grads = {"out": sums(h, d), "bias": d.sum((0, 1))}
-        dh = d @ w["out"].T
+        dh = times(d, w["out"].T)
         datt = dh @ v.transpose(0, 2, 1)
         dv = att.transpose(0, 2, 1) @ dh
         ds = att * (datt - (datt * att).sum(-1, keepdims=True))
         dq, dk = ds @ k * size, ds.transpose(0, 2, 1) @ q  # q is scaled already
         grads |= {"query": sums(seen[:, HALF:], dq), "key": sums(seen, dk), "value": sums(seen, dv)}
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, HALF:] += dh + dq @ w["query"].T
+        dx = times(dk, w["key"].T) + times(dv, w["value"].T)
+        dx[:, HALF:] += dh + times(dq, w["query"].T)
         dx = np.concatenate([dx[:, 1:], np.zeros_like(dx[:, :1])], 1)  # back to the places the ids came from
         grads["place"] = dx.sum(0)
         grads["embed"] = np.zeros_like(w["embed"])
-        np.add.at(grads["embed"], place, dx)
+        order = np.argsort(place, axis=None, kind="stable")
+        sorted_place = place.ravel()[order]
+        start = np.flatnonzero(np.diff(sorted_place, prepend=-1))
+        grads["embed"][sorted_place[start]] = np.add.reduceat(dx.reshape(-1, dx.shape[-1])[order], start)
         return grads
 
     def score(self, ids: list[np.ndarray], batch: int = 256) -> np.ndarray:

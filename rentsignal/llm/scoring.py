@@ -61,12 +61,42 @@ def count_subwords(words: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
     return counts
 
 
+def fit_attention(corpus: DataFrame, model: AttentionModel, tokenizer: str, end_id: int, n_ids: int, rounds: int = 8, least_ids: int = 3_000_000) -> AttentionModel:
+    """``model`` trained on every text of ``corpus``, which has ``n_ids`` subword ids.
+
+    In each round, every task trains a copy on its part of the round's texts, and
+    the copies are averaged by the windows they saw.  Corpora of under
+    ``least_ids`` ids are read up to ``rounds`` times, larger ones once.
+    """
+    shares = rounds
+    while shares > 1 and n_ids * rounds < least_ids * shares:
+        shares //= 2
+    for k in range(rounds):
+        shared = corpus.sparkSession.sparkContext.broadcast(model)
+        rate = 0.01 * (1 - k / rounds)
+
+        def train(batches: Iterable[pa.RecordBatch], shared=shared, rate=rate, k=k) -> Iterator[pa.RecordBatch]:
+            own, table, n = shared.value.with_state(shared.value.state()), word_ids(tokenizer), 0
+            draw = np.random.default_rng([k, TaskContext.get().partitionId()])
+            for batch in text_slices(batches):
+                n += own.train([np.append(np.frombuffer(table.encode(t), "<u4"), end_id).astype(np.int64) for t in batch["text"].to_pylist()], rate, draw)
+            if n:
+                yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "state": pa.array([own.state().tobytes()], pa.binary())})
+
+        texts = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == k % shares).select(utf8())
+        add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+        states = texts.mapInArrow(train, "n bigint, state binary").rdd.map(lambda r: (r["n"], r["n"] * np.frombuffer(r["state"])))
+        n, total = states.treeAggregate((0, 0.0), add, add)
+        if n:
+            model = model.with_state(total / n)
+    return model
+
+
 def score_texts(
     docs: DataFrame,
     corpus: DataFrame,
     tokenizer: str,
     end_id: int = 49_407,
-    sample_texts: int = 1_000,
     common_words: int = 100_000,
     share: float = 0.25,
 ) -> DataFrame:
@@ -76,8 +106,7 @@ def score_texts(
     text by word counts alone, with half a count added to every word and to one
     unknown; score that by the mix, in which the attention model has ``share`` and
     the plain word counts the rest, so the chances of all texts sum to one at most.
-    All of ``corpus`` is counted; the attention weights are fitted on
-    ``sample_texts`` of its texts.  Counts of the ``common_words`` most frequent
+    Both learn from all of ``corpus``.  Counts of the ``common_words`` most frequent
     words go to every task, the others are joined.  Null texts count as empty: an
     end alone.  Repeated rows are scored each for itself.
     """
@@ -85,10 +114,8 @@ def score_texts(
     words = saved(count_words(corpus), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     space = total + 0.5 * (distinct + 1)
-    model = AttentionModel.start(count_subwords(words, tokenizer, end_id))
-    table = word_ids(tokenizer)
-    texts = corpus.select(F.xxhash64("doc_id").alias("key"), utf8()).orderBy("key").limit(sample_texts).collect()
-    model.train([np.append(np.frombuffer(table.encode(bytes(r["text"])), "<u4"), end_id).astype(np.int64) for r in texts])
+    subwords = count_subwords(words, tokenizer, end_id)
+    model = fit_attention(corpus, AttentionModel.start(subwords), tokenizer, end_id, int(subwords.sum()))
     common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(common_words).collect()}
     shared = spark.sparkContext.broadcast((model, common))
 

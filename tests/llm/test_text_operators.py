@@ -174,7 +174,7 @@ def test_scores_count_words_over_the_whole_corpus(docs):
     total = sum(counts.values())
     chance = lambda w: math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1)))
     want = [(i, len(tokens(t)), sum(w in counts for w in tokens(t)), round(sum(map(chance, tokens(t))), 3)) for i, t in ids_and_texts(docs)]
-    rows = score_texts(docs, corpus, tokenizer_path(), sample_texts=10, common_words=20).collect()
+    rows = score_texts(docs, corpus, tokenizer_path(), common_words=20).collect()
     assert in_order((r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 3)) for r in rows) == in_order(want)
 
 
@@ -186,6 +186,14 @@ def test_chances_of_texts_sum_to_one_at_most(spark, docs):
     assert -math.inf < scores[-1] < -1000
 
 
+def test_every_text_of_the_corpus_trains_the_attention_model(spark):
+    rows = spark.createDataFrame([(i, prose(20)) for i in range(1100)], "doc_id bigint, text string").coalesce(1).cache()
+    last = rows.selectExpr("max_by(doc_id, xxhash64(doc_id))").first()[0]
+    turned = rows.selectExpr("doc_id", f"if(doc_id = {last}, array_join(reverse(split(text, ' ')), ' '), text) text")  # the same words
+    one, other = (score_texts(rows.limit(50), corpus, tokenizer_path()).selectExpr("sum(base_score)", "sum(score)").first() for corpus in (rows, turned))
+    assert one[0] == pytest.approx(other[0]) and abs(one[1] - other[1]) > 1e-5
+
+
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     scores = score_texts(docs.where("doc_id % 5 = 1"), docs.where("doc_id % 5 <> 1"), tokenizer_path())
