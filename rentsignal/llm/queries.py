@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentsignal.llm.byte_pairs import byte_token_roundtrip
 from rentsignal.llm.language_id import identify, train_languages
 from rentsignal.llm.minhash import MinHashSettings, near_duplicates
 from rentsignal.llm.packing import pack
 from rentsignal.llm.pivot_search import top_k
+from rentsignal.llm.ranked_search import ranked_search
 from rentsignal.llm.repeats import remove_repeats
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.scoring import score_texts
@@ -97,3 +99,13 @@ def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition inside every document, and whether the document is kept."""
     return repetition_report(table(spark, data_dir, "documents"))
+
+
+def run_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
+
+
+def run_byte_token_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to byte-level ids and decoded again, as digests."""
+    return byte_token_roundtrip(table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
