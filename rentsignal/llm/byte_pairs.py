@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from rentsignal.llm.batches import text_slices
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = np.int32(np.iinfo(np.int32).max)
 WIDEST = 256  # bytes of the longest pieces in a matrix
-MOST_BYTES = 16_000_000  # of pieces and ids that a task remembers; past that it starts anew
+MOST_BYTES = 100_000_000  # of pieces and ids that a task remembers; past that it starts anew
 
 
 class PairTable:
@@ -167,7 +168,7 @@ def byte_vocabulary(path: str) -> ByteVocabulary:
 def text_ids(texts: Iterable[list[str]], vocabulary: ByteVocabulary, pattern: str = PIECES) -> Iterator[list[list[int]]]:
     """Ids of each text, a list of texts at a time.  Pieces met before are not merged again."""
     split = regex.compile(pattern).findall
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
     held = 0
     for some in texts:
         pieces = [split(t) for t in some]
@@ -175,9 +176,9 @@ def text_ids(texts: Iterable[list[str]], vocabulary: ByteVocabulary, pattern: st
             known, held = {}, 0
         new = list(set().union(*pieces) - known.keys())
         for piece, ids in zip(new, vocabulary.encode([p.encode() for p in new])):
-            known[piece] = ids
-            held += 200 + 2 * len(piece) + 8 * len(ids)
-        yield [[i for p in own for i in known[p]] for own in pieces]
+            known[piece] = packed = array("I", ids).tobytes()
+            held += 190 + len(piece) + len(packed)
+        yield [memoryview(b"".join(map(known.__getitem__, own))).cast("I").tolist() for own in pieces]
 
 
 def byte_token_roundtrip(docs: DataFrame, ranks: str) -> DataFrame:
