@@ -10,35 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentsignal.llm.batches import saved
-from rentsignal.llm.language_id import UNKNOWN, identify, train_languages
+from rentsignal.llm.batches import keep_texts, saved
+from rentsignal.llm.language_id import train_languages
 from rentsignal.llm.minhash import near_duplicates
 from rentsignal.llm.packing import pack
 from rentsignal.llm.repeats import remove_passages
-from rentsignal.llm.repetition import repetition_report
+from rentsignal.llm.repetition import RepetitionLimits, measure
 from rentsignal.llm.subwords import tokenizer_path
 
 
-def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose id is kept.  Rows that repeat an id share its fate: kept if any of them is."""
-    kept = decisions.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-
-
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without documents that are too short or repeat themselves."""
-    return keep(docs, repetition_report(docs))
+    return keep_texts(docs, lambda texts: measure(texts, RepetitionLimits())["kept"])
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without documents in no recognisable language."""
-    found = identify(docs, train_languages(docs))
-    return keep(docs, found.withColumn("kept", F.col("lang_pred") != UNKNOWN))
+    """Without documents in no language that the labelled ones are in."""
+    model = spark.sparkContext.broadcast(train_languages(docs))
+    return keep_texts(docs, lambda texts: model.value.recognises(texts))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies; of equal rows, one stays."""
-    return keep(docs, near_duplicates(docs)).dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +41,11 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Documents of which nothing is left go too.
     """
-    done = remove_passages(docs).where("length(kept_text) > 0 or n_bytes = 0")
-    done = done.withColumn("text", F.col("kept_text").cast("string"))
-    return done.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("others")
+    done = remove_passages(docs.select(others, "text")).where("length(kept_text) > 0 or n_bytes = 0")
+    text = F.col("kept_text").cast("string")
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return done.select(*(new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

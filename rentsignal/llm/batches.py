@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,19 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def keep_texts(docs: DataFrame, judge: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text ``judge`` keeps, with all their columns.
+
+    Rows are judged each for itself, where they are; null texts count as empty.
+    """
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(judge(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the cluster's shared work folder and read it back.
 

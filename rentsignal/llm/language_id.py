@@ -105,13 +105,23 @@ class LanguageModel:
             self._table = np.stack([code_lengths(*self.counts[x]) for x in self.langs], 1).astype(np.float32)
         return self._table
 
+    def bits(self, texts: list[bytes]) -> np.ndarray:
+        """What each text costs in each language."""
+        codes, starts = contexts(texts)
+        table = self.table()
+        return np.stack([np.add.reduceat(table[:, k][codes], starts, dtype=np.float64) for k in range(len(self.langs))], 1)
+
+    def recognises(self, texts: list[bytes]) -> np.ndarray:
+        """Whether a text has a letter and some language codes it better than no model at all would."""
+        if not self.langs or not texts:
+            return np.zeros(len(texts), bool)
+        return np.array([has_letter(t) for t in texts]) & (self.bits(texts).min(1) < [BITS * (len(t) + 2) for t in texts])
+
     def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
         """The language and its posterior probability, with all languages equally likely before."""
         if not self.langs:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        codes, starts = contexts(texts)
-        table = self.table()
-        bits = np.stack([np.add.reduceat(table[:, k][codes], starts, dtype=np.float64) for k in range(len(self.langs))], 1)
+        bits = self.bits(texts)
         best = bits.argmin(1)
         score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
         lettered = np.array([has_letter(t) for t in texts], bool)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rentsignal.llm.batches import saved, text_slices, utf8
 from rentsignal.llm.components import components
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 250_000  # whose hashes a process remembers
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentsignal.llm.batches import saved, text_slices, utf8
-from rentsignal.llm.subwords import word_ids
+from rentsignal.llm.subwords import WordIds
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -72,7 +72,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, least: int = 64,
     """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = word_ids(tokenizer), end_id.to_bytes(4, "little")
+        table, end = WordIds(tokenizer), end_id.to_bytes(4, "little")
         worker, made = TaskContext.get().partitionId(), Counter()
         for batch in text_slices(batches):
             rows = []

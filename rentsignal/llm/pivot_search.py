@@ -100,7 +100,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSetting
     pick = lambda df: df.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("vector").cast("array<bigint>").alias("vector")).dropna()
     vectors, queries = pick(vectors), pick(queries).dropDuplicates(["vec_id"])
     output = "query_id bigint, rank int, vec_id bigint, score bigint"
-    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     facts = vectors.agg(F.max(square), F.max(F.size("vector")), F.min(F.size("vector"))).first()
     if facts[0] is None:
         return spark.createDataFrame([], output)

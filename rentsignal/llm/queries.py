@@ -46,9 +46,12 @@ def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    n_passage_bytes also counts shorter passages, from 51 words on.
+    """
     docs = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"), "n_passage_bytes")
 
 
 def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,9 @@ def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Components are rounded down to 64ths, so that scores are exact.
     """
     whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    # Past this length a score could exceed a long; null and infinite components fail the test too.
+    length = F.aggregate("embedding", F.lit(0.0), lambda sum, x: sum + x.cast("double") * x.cast("double") * 4096.0)
+    finite = F.coalesce(length < 2.0**62, F.lit(False))
     vectors = table(spark, data_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 

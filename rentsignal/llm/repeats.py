@@ -28,6 +28,7 @@ from rentsignal.llm.interleave import merged_order
 BASE = 0x9E3779B97F4A7C15 | 1
 PLACE_BITS = 31
 BLOCK = 8  # bytes that the transforms take as one symbol, and of a word's digest
+Places = Callable[[bytes, np.ndarray], np.ndarray]  # from a text and its runs to starts and ends in bytes, a pair to a row
 SEGMENT = "anchor bigint, segment bigint, start bigint, strings bigint, lead bigint"
 
 
@@ -177,13 +178,23 @@ def count_strings(pieces: DataFrame, least: int) -> DataFrame:
     return strings.join(repeated, "string").groupBy("anchor", "segment").agg(runs.alias("runs"))
 
 
+def spread_join(rows: DataFrame, values: DataFrame, keys: list[str], ways: int = 16) -> DataFrame:
+    """Join ``rows`` to ``values``, unique by ``keys``, with the rows of each key spread over ``ways`` tasks.
+
+    A passage that much of the corpus shares would otherwise fill a single task.
+    """
+    way = F.pmod(F.xxhash64("text_key", "start"), F.lit(ways)).cast("int")
+    copies = values.withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return rows.withColumn("way", way).join(copies, [*keys, "way"]).drop("way")
+
+
 def find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """(text_key, runs): where the repeated strings of each text start.  Needs columns text_key and text."""
     least = settings.least
     found = saved(find_segments(texts, settings), "segments")
     common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # Copies of a text have the same segments; one row stands for them all.
-    found = found.join(common, "anchor").groupBy("text_key", "start", "anchor", "segment", "strings", "lead").agg(F.count("*").alias("n"))
+    found = spread_join(found, common, ["anchor"]).groupBy("text_key", "start", "anchor", "segment", "strings", "lead").agg(F.count("*").alias("n"))
     found = saved(found, "common-segments")
     kinds = found.groupBy("anchor", "segment").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "start", "strings", "lead")).alias("one"))
     kinds = saved(kinds, "segment-kinds")
@@ -201,22 +212,24 @@ def find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     runs = runs.union(count_strings(many, least)).where(F.size("runs") > 0)
 
     # A segment that occurs twice is repeated as a whole.
-    judged = found.join(kinds.select("anchor", "segment", F.col("n").alias("total")), ["anchor", "segment"]).join(runs, ["anchor", "segment"], "left")
-    judged = judged.withColumn("runs", F.when(F.col("total") > 1, F.array(F.lit(0).cast("bigint"), "strings")).otherwise(F.col("runs"))).where("runs is not null")
+    totals = kinds.select("anchor", "segment", F.col("n").alias("total")).join(runs, ["anchor", "segment"], "left").where("total > 1 or runs is not null")
+    judged = spread_join(found, totals, ["anchor", "segment"]).withColumn("runs", F.when(F.col("total") > 1, F.array(F.lit(0).cast("bigint"), "strings")).otherwise(F.col("runs")))
     return judged.groupBy("text_key").agg(F.collect_list(F.transform("runs", lambda r: r + F.col("start"))).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """``docs`` with n_bytes, n_removed, n_spans and kept_text in place of text.
+def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), passage_words: int = 51) -> DataFrame:
+    """``docs`` with n_bytes, n_removed, n_spans, kept_text and n_passage_bytes in place of text.
 
     Every byte covered by a string of ``settings.least`` bytes that also starts
     anywhere else is removed, in whichever document; overlaps count, and strings are
     judged on the input.  kept_text is binary: the rest of the UTF-8 bytes in order.
+    n_passage_bytes counts the bytes of the input in passages of ``passage_words``
+    words that occur more than once, which may be shorter than such strings.
     Null texts count as empty.  Repeated rows repeat each other, so their long texts go.
-    Needs columns doc_id and text; all others are returned as they are.
+    Needs column text; others are returned as they are, unless named like a new one.
     """
     spans = find_repeats(docs.select(text_key(), utf8()), settings)
-    return without(docs, spans, lambda text, runs: runs + [0, settings.least - 1])
+    return without(docs, spans, lambda text, runs: runs + [0, settings.least - 1], find_passages(docs, passage_words), passage_places(passage_words))
 
 
 def word_starts(text: bytes) -> np.ndarray:
@@ -243,50 +256,70 @@ def word_digests(text: bytes) -> bytes:
     return mix(mix((sums[start[1:]] - sums[start[:-1]]) * down[start[:-1]])).tobytes()
 
 
-def remove_passages(docs: DataFrame, words: int = 51) -> DataFrame:
-    """What remove_repeats() returns, but without the passages of ``words`` words that occur more than once.
-
-    Words are removed whole, with the white space after them; how much white space
-    lies between words makes no difference.
-    """
+def find_passages(docs: DataFrame, words: int) -> DataFrame:
+    """(text_key, runs) of the passages of ``words`` words that occur more than once, in bytes of their digests."""
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield pa.RecordBatch.from_pydict({"text_key": batch["text_key"], "text": pa.array(map(word_digests, batch["text"].to_pylist()), pa.binary())})
 
+    texts = docs.select(text_key(), utf8()).mapInArrow(digests, "text_key binary, text binary")
+    return find_repeats(texts, RepeatSettings(least=words * BLOCK, gram=8 * BLOCK))
+
+
+def passage_places(words: int) -> Places:
     def places(text: bytes, runs: np.ndarray) -> np.ndarray:
         first = -(-runs // BLOCK)  # only strings that start with a word count
         first = first[first[:, 0] < first[:, 1]]
         return word_starts(text)[first + [0, words - 1]]
 
-    texts = docs.select(text_key(), utf8()).mapInArrow(digests, "text_key binary, text binary")
-    return without(docs, find_repeats(texts, RepeatSettings(least=words * BLOCK, gram=8 * BLOCK)), places)
+    return places
+
+
+def remove_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+    """``docs`` without the passages of ``words`` words that occur more than once.
+
+    Words are removed whole, with the white space after them; how much white space
+    lies between words makes no difference.  Columns are those of remove_repeats(),
+    without n_passage_bytes.
+    """
+    return without(docs, find_passages(docs, words), passage_places(words))
+
+
+def covered(text: bytes, runs: list[list[int]] | None, places: Places) -> np.ndarray:
+    """Which bytes of a text lie in its runs."""
+    change = np.zeros(len(text) + 1, np.int32)
+    ends = places(text, np.array([x for r in runs or [] for x in r], np.int64).reshape(-1, 2))
+    np.add.at(change, ends[:, 0], 1)
+    np.add.at(change, ends[:, 1], -1)
+    return np.cumsum(change[:-1]) > 0
 
 
-def without(docs: DataFrame, spans: DataFrame, places: Callable[[bytes, np.ndarray], np.ndarray]) -> DataFrame:
-    """``docs`` without the bytes that ``places`` makes of a text and its runs: starts and ends, a pair to a row."""
-    others = [c for c in docs.columns if c != "text"]
+def without(docs: DataFrame, spans: DataFrame, places: Places, passages: DataFrame | None = None, passage_places: Places | None = None) -> DataFrame:
+    """``docs`` without the bytes in ``spans``, and with the number of those in ``passages`` if given."""
+    new = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_text": pa.binary()} | ({"n_passage_bytes": pa.int64()} if passages else {})
+    others = [c for c in docs.columns if c != "text" and c not in new]
     names = {c: f"other_{i}" for i, c in enumerate(others)}
     rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), utf8())
-    rows = rows.withColumn("text_key", text_key()).join(spans, "text_key", "left").drop("text_key")
+    rows = rows.withColumn("text_key", text_key()).join(spans, "text_key", "left")
+    if passages:
+        rows = rows.join(passages.withColumnRenamed("runs", "passages"), "text_key", "left")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sizes, removed, count, kept = [], [], [], []
-            for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
-                change = np.zeros(len(text) + 1, np.int32)
-                ends = places(text, np.array([x for r in runs or [] for x in r], np.int64).reshape(-1, 2))
-                np.add.at(change, ends[:, 0], 1)
-                np.add.at(change, ends[:, 1], -1)
-                gone = np.cumsum(change[:-1]) > 0
-                sizes.append(len(text))
-                removed.append(int(gone.sum()))
-                count.append(len(runs_of(gone)) // 2)
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if removed[-1] else text)
-            same = {n: batch[n] for n in names.values()}
-            yield pa.RecordBatch.from_pydict(same | {"n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(count, pa.int64()), "kept_text": pa.array(kept, pa.binary())})
+            columns: dict[str, list] = {name: [] for name in new}
+            texts = batch["text"].to_pylist()
+            for text, runs in zip(texts, batch["runs"].to_pylist()):
+                gone = covered(text, runs, places)
+                columns["n_bytes"].append(len(text))
+                columns["n_removed"].append(int(gone.sum()))
+                columns["n_spans"].append(len(runs_of(gone)) // 2)
+                columns["kept_text"].append(np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text)
+            if passage_places:
+                columns["n_passage_bytes"] = [int(covered(t, runs, passage_places).sum()) if runs else 0 for t, runs in zip(texts, batch["passages"].to_pylist())]
+            yield pa.RecordBatch.from_pydict({n: batch[n] for n in names.values()} | {n: pa.array(c, new[n]) for n, c in columns.items()})
 
     kinds_of = dict(rows.dtypes)
-    schema = ", ".join([*(f"{n} {kinds_of[n]}" for n in names.values()), "n_bytes bigint, n_removed bigint, n_spans bigint, kept_text binary"])
-    done = rows.mapInArrow(remove, schema)
-    return done.toDF(*others, "n_bytes", "n_removed", "n_spans", "kept_text")
+    kinds = {pa.int64(): "bigint", pa.binary(): "binary"}
+    schema = ", ".join([*(f"{n} {kinds_of[n]}" for n in names.values()), *(f"{n} {kinds[t]}" for n, t in new.items())])
+    return rows.drop("text_key").mapInArrow(remove, schema).toDF(*others, *new)

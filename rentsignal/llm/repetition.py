@@ -100,32 +100,29 @@ def covered(runs: np.ndarray) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
-def measure(batches: Iterable[pa.RecordBatch], limits: RepetitionLimits) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        texts = batch["text"].to_pylist()
-        split = [t.split() for t in texts]
-        sizes = np.array([len(w) for w in split], np.int64)
-        ids: defaultdict[bytes, int] = defaultdict(count().__next__)
-        words = np.fromiter(map(ids.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
-        runs = repeat_runs(words, np.repeat(np.cumsum(sizes), sizes), limits.window)
-        of = np.repeat(np.arange(len(texts)), sizes)
-        repeated = np.bincount(of, covered(runs), len(texts)).astype(np.int64)
-        longest = np.zeros(len(texts), np.int64)
-        np.maximum.at(longest, of[at := np.flatnonzero(runs)], runs[at])
-        lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
-        base_failed = (sizes < limits.min_words) | (100 * repeated > limits.max_percent * sizes)
-        columns = {
-            "n_words": sizes,
-            "word_chars": np.array([len(t.translate(None, SPACES + NOT_FIRST_BYTES)) for t in texts], np.int64),
-            "n_symbols": np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts], np.int64),
-            "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
-            "n_repeat_words": repeated,
-            "longest_repeat": longest,
-            "base_failed": base_failed,
-            "kept": ~base_failed & (longest <= limits.max_run),
-        }
-        others = [(name, batch[name]) for name in batch.schema.names if name != "text"]
-        yield pa.RecordBatch.from_pydict(dict(others) | {k: pa.array(v) for k, v in columns.items()})
+def measure(texts: list[bytes], limits: RepetitionLimits) -> dict[str, np.ndarray]:
+    """The columns of repetition_report() for some texts."""
+    split = [t.split() for t in texts]
+    sizes = np.array([len(w) for w in split], np.int64)
+    ids: defaultdict[bytes, int] = defaultdict(count().__next__)
+    words = np.fromiter(map(ids.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
+    runs = repeat_runs(words, np.repeat(np.cumsum(sizes), sizes), limits.window)
+    of = np.repeat(np.arange(len(texts)), sizes)
+    repeated = np.bincount(of, covered(runs), len(texts)).astype(np.int64)
+    longest = np.zeros(len(texts), np.int64)
+    np.maximum.at(longest, of[at := np.flatnonzero(runs)], runs[at])
+    lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
+    base_failed = (sizes < limits.min_words) | (100 * repeated > limits.max_percent * sizes)
+    return {
+        "n_words": sizes,
+        "word_chars": np.array([len(t.translate(None, SPACES + NOT_FIRST_BYTES)) for t in texts], np.int64),
+        "n_symbols": np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts], np.int64),
+        "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
+        "n_repeat_words": repeated,
+        "longest_repeat": longest,
+        "base_failed": base_failed,
+        "kept": ~base_failed & (longest <= limits.max_run),
+    }
 
 
 def repetition_report(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
@@ -141,6 +138,12 @@ def repetition_report(docs: DataFrame, limits: RepetitionLimits = RepetitionLimi
     Null and empty texts have no words, so they fail.  Repeated rows and null ids
     are returned as they are; other columns are ignored.
     """
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            columns = measure(batch["text"].to_pylist(), limits)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | {k: pa.array(v) for k, v in columns.items()})
+
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat")
     schema = ", ".join(["doc_id bigint", *(f"{c} bigint" for c in counts), "base_failed boolean", "kept boolean"])
-    return docs.select("doc_id", utf8()).mapInArrow(lambda it: measure(it, limits), schema)
+    return docs.select("doc_id", utf8()).mapInArrow(report, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentsignal.llm.attention import AttentionModel
 from rentsignal.llm.batches import saved, text_slices, utf8
-from rentsignal.llm.subwords import word_ids
+from rentsignal.llm.subwords import WordIds
 
 #: Stands for the end of a text among the words, which are never empty.
 END = b""
@@ -47,7 +47,7 @@ def count_subwords(words: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
     """How often each subword id occurs in the counted words."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(tokenizer)
+        table = WordIds(tokenizer)
         total = np.zeros(end_id + 1, np.int64)
         for batch in batches:
             ids = [np.frombuffer(table[w], "<u4") if w else np.array([end_id]) for w in batch["word"].to_pylist()]
@@ -61,34 +61,66 @@ def count_subwords(words: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
     return counts
 
 
-def fit_attention(corpus: DataFrame, model: AttentionModel, tokenizer: str, end_id: int, n_ids: int, rounds: int = 8, least_ids: int = 3_000_000) -> AttentionModel:
-    """``model`` trained on every text of ``corpus``, which has ``n_ids`` subword ids.
+def count_company(words: DataFrame, tokenizer: str, counts: np.ndarray, frequent: int = 128) -> np.ndarray:
+    """How often each subword id has each of the most ``frequent`` ones right before and right after it in a word."""
+    column = np.full(len(counts), -1)
+    column[np.argsort(-counts, kind="stable")[:frequent]] = np.arange(frequent)
+    width = 2 * frequent
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordIds(tokenizer)
+        for batch in batches:
+            pieces = [np.frombuffer(table[w], "<u4") for w in batch["word"].to_pylist()]
+            lengths = [len(p) for p in pieces]
+            ids, n = np.concatenate([*pieces, np.zeros(1, "<u4")]).astype(np.int64)[:-1], np.repeat(batch["n"].to_numpy(), lengths)
+            one = np.repeat(np.arange(len(pieces)), lengths)
+            left = np.flatnonzero(one[1:] == one[:-1])
+            after = left[column[ids[left]] >= 0]
+            before = left[column[ids[left + 1]] >= 0]
+            codes = np.concatenate([ids[after + 1] * width + column[ids[after]], ids[before] * width + frequent + column[ids[before + 1]]])
+            seen, of = np.unique(codes, return_inverse=True)
+            total = np.bincount(of, np.concatenate([n[after], n[before]]), len(seen)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"code": pa.array(seen), "n": pa.array(total)})
+
+    # At most a row for each id and frequent neighbour, whatever the size of the corpus.
+    rows = words.where("word != X''").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    company = np.zeros(len(counts) * width, np.float32)
+    company[rows["code"].to_numpy()] = rows["n"].to_numpy()
+    return company.reshape(-1, width)
+
+
+def fit_attention(corpus: DataFrame, model: AttentionModel, tokenizer: str, end_id: int, rounds: int = 8, passes: int = 1, ways: int = 16) -> AttentionModel:
+    """``model`` trained ``passes`` times on every text of ``corpus``.
 
     In each round, every task trains a copy on its part of the round's texts, and
-    the copies are averaged by the windows they saw.  Corpora of under
-    ``least_ids`` ids are read up to ``rounds`` times, larger ones once.
+    the copies are averaged by the windows they saw, in ``ways`` tasks first.
     """
-    shares = rounds
-    while shares > 1 and n_ids * rounds < least_ids * shares:
-        shares //= 2
     for k in range(rounds):
         shared = corpus.sparkSession.sparkContext.broadcast(model)
         rate = 0.01 * (1 - k / rounds)
 
         def train(batches: Iterable[pa.RecordBatch], shared=shared, rate=rate, k=k) -> Iterator[pa.RecordBatch]:
-            own, table, n = shared.value.with_state(shared.value.state()), word_ids(tokenizer), 0
+            own, table, n = shared.value.with_state(shared.value.state()), WordIds(tokenizer), 0
             draw = np.random.default_rng([k, TaskContext.get().partitionId()])
             for batch in text_slices(batches):
                 n += own.train([np.append(np.frombuffer(table.encode(t), "<u4"), end_id).astype(np.int64) for t in batch["text"].to_pylist()], rate, draw)
             if n:
-                yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "state": pa.array([own.state().tobytes()], pa.binary())})
-
-        texts = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == k % shares).select(utf8())
-        add = lambda a, b: (a[0] + b[0], a[1] + b[1])
-        states = texts.mapInArrow(train, "n bigint, state binary").rdd.map(lambda r: (r["n"], r["n"] * np.frombuffer(r["state"])))
-        n, total = states.treeAggregate((0, 0.0), add, add)
-        if n:
-            model = model.with_state(total / n)
+                yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "state": pa.array([(own.state() * np.float64(n)).tobytes()], pa.binary())})
+
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, total = 0, 0.0
+            for batch in batches:
+                for one, state in zip(batch["n"].to_pylist(), batch["state"]):
+                    n, total = n + one, total + np.frombuffer(state.as_buffer())
+            if n:
+                yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "state": pa.array([total.tobytes()], pa.binary())})
+
+        # Each text is in ``passes`` of the rounds.
+        turn = F.pmod(F.xxhash64("doc_id") - k * passes, F.lit(rounds))
+        sums = corpus.where(turn < passes).select(utf8()).mapInArrow(train, "n bigint, state binary").repartition(ways).mapInArrow(add, "n bigint, state binary").toArrow()
+        if sums.num_rows:
+            total = sum(np.frombuffer(x.as_buffer()) for x in sums["state"])
+            model = model.with_state(total / sum(sums["n"].to_pylist()))
     return model
 
 
@@ -98,7 +130,8 @@ def score_texts(
     tokenizer: str,
     end_id: int = 49_407,
     common_words: int = 100_000,
-    share: float = 0.25,
+    share: float = 0.8,
+    passes: int = 1,
 ) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -106,7 +139,8 @@ def score_texts(
     text by word counts alone, with half a count added to every word and to one
     unknown; score that by the mix, in which the attention model has ``share`` and
     the plain word counts the rest, so the chances of all texts sum to one at most.
-    Both learn from all of ``corpus``.  Counts of the ``common_words`` most frequent
+    Both learn from all of ``corpus``, the model in ``passes`` over it; small corpora
+    need several.  Counts of the ``common_words`` most frequent
     words go to every task, the others are joined.  Null texts count as empty: an
     end alone.  Repeated rows are scored each for itself.
     """
@@ -115,12 +149,13 @@ def score_texts(
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     space = total + 0.5 * (distinct + 1)
     subwords = count_subwords(words, tokenizer, end_id)
-    model = fit_attention(corpus, AttentionModel.start(subwords), tokenizer, end_id, int(subwords.sum()))
+    untrained = AttentionModel.start(subwords, count_company(words, tokenizer, subwords))
+    model = fit_attention(corpus, untrained, tokenizer, end_id, passes=passes)
     common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(common_words).collect()}
     shared = spark.sparkContext.broadcast((model, common))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, common), table = shared.value, word_ids(tokenizer)
+        (model, common), table = shared.value, WordIds(tokenizer)
         row = TaskContext.get().partitionId() << 40
         for batch in text_slices(batches, most_bytes=500_000):
             split = [[*t.lower().split(), END] for t in batch["text"].to_pylist()]

@@ -2,7 +2,7 @@
 
 The tokenizer ignores case, drops white space and splits at it, so a text's
 ids are those of its words in a row.  Words recur, so each task keeps the ids
-of those it met.
+of those it met, up to a limit in bytes, until it ends.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Words a task remembers; past that it starts anew.
-MOST_WORDS = 1_000_000
+#: Bytes of words and ids a task remembers, about; past that it starts anew.
+MOST_BYTES = 40_000_000
 
 
 def byte_characters() -> dict[int, int]:
@@ -39,12 +39,15 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 class WordTable(dict[bytes, bytes]):
     """Maps a word to its ids as little-endian unsigned 32-bit numbers."""
 
+    held = 0
+
     def look_up(self, word: bytes) -> bytes:
         raise NotImplementedError
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MOST_WORDS:
+        if self.held > MOST_BYTES:
             self.clear()
+            self.held = 0
         end, before = word[-1:], word[-2:-1]
         if end in b".," and b"a" <= before.lower() <= b"z":
             ids = self[word[:-1]] + self[end]  # punctuation after a letter is a piece of its own
@@ -53,6 +56,7 @@ class WordTable(dict[bytes, bytes]):
         else:
             ids = self.look_up(word)
         self[word] = ids
+        self.held += 170 + len(word) + len(ids)
         return ids
 
     def encode(self, text: bytes) -> bytes:
@@ -63,9 +67,7 @@ class WordIds(WordTable):
     """Ids of words by the tokenizer's own library."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(path)
 
     def look_up(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
@@ -78,7 +80,10 @@ class WordIds(WordTable):
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """The process's word table for a tokenizer file."""
+def load_tokenizer(path: str) -> Tokenizer:
+    """The process's copy of a tokenizer file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordIds(path)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer

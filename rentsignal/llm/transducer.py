@@ -136,7 +136,7 @@ class MergeList:
             for piece in PIECES.findall(part):
                 symbols = list(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
                 symbols[-1] += self.end
-                ids += self.merge(symbols) if len(symbols) <= self.lookahead else self.stream(symbols)
+                ids += self.stream(symbols)
         return ids
 
 
@@ -160,11 +160,17 @@ class Decoder:
         return self.state.decode(b"", True)
 
 
+@lru_cache(maxsize=2)
+def merge_list(path: str) -> MergeList:
+    """The process's copy of a tokenizer file."""
+    return MergeList(path)
+
+
 class MergedWords(WordTable):
     """Ids of words by the merge list."""
 
     def __init__(self, path: str):
-        self.merges = MergeList(path)
+        self.merges = merge_list(path)
         self.decimal = {i: b"%d" % i for i in self.merges.names}
         self.spelled = {i: t.encode() for i, t in self.merges.names.items()}
 
@@ -173,12 +179,6 @@ class MergedWords(WordTable):
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=2)
-def merged_words(path: str) -> MergedWords:
-    """The process's word table for a tokenizer file."""
-    return MergedWords(path)
-
-
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids_sha256 and decoded_sha256.
 
@@ -189,7 +189,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = merged_words(tokenizer)
+        words = MergedWords(tokenizer)
         for batch in text_slices(batches):
             n, ids_digest, text_digest = [], [], []
             for text in batch["text"].to_pylist():

@@ -16,8 +16,8 @@ from rentsignal.llm.packing import pack
 from rentsignal.llm.repeats import RepeatSettings, remove_passages, remove_repeats
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.scoring import score_texts
-from rentsignal.llm.subwords import tokenizer_path, word_ids
-from rentsignal.llm.transducer import Decoder, merged_words
+from rentsignal.llm.subwords import WordIds, tokenizer_path
+from rentsignal.llm.transducer import Decoder, MergedWords
 
 SCHEMA = "doc_id bigint, text string, row string, anchor bigint"
 draw = random.Random(4)
@@ -134,7 +134,7 @@ def test_repetition_matches_a_search_for_every_window(docs):
 
 def test_ids_match_the_tokenizer_and_pieces_fill_sequences(docs):
     library = Tokenizer.from_file(tokenizer_path())
-    words, merged = word_ids(tokenizer_path()), merged_words(tokenizer_path())
+    words, merged = WordIds(tokenizer_path()), MergedWords(tokenizer_path())
     for _, text in ids_and_texts(docs):
         want = library.encode(text.decode(), add_special_tokens=False).ids
         assert list(memoryview(words.encode(text)).cast("I")) == want
@@ -151,7 +151,7 @@ def test_ids_match_the_tokenizer_and_pieces_fill_sequences(docs):
 
 
 def test_streamed_ids_and_decoding():
-    merges = merged_words(tokenizer_path()).merges
+    merges = MergedWords(tokenizer_path()).merges
     symbols = list("thanoningerstion" * 20)
     symbols[-1] += merges.end
     assert list(merges.stream(symbols)) == merges.merge(symbols)
@@ -195,10 +195,24 @@ def test_every_text_of_the_corpus_trains_the_attention_model(spark):
 
 
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
-    scores = score_texts(docs.where("doc_id % 5 = 1"), docs.where("doc_id % 5 <> 1"), tokenizer_path())
-    score, base = scores.selectExpr("sum(score)", "sum(base_score)").first()
-    assert score > base
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    held_out, corpus = docs.where("doc_id % 5 = 1"), docs.where("doc_id % 5 <> 1")
+    scores = score_texts(held_out, corpus, tokenizer_path(), passes=8).cache()
+    # The plain counts give every new word the whole unknown mass, so only texts without one compare.
+    score, base, n = scores.where("n_known = n_tokens").selectExpr("sum(score)", "sum(base_score)", "count(*)").first()
+    assert n > 10 and score > base
+
+    # All texts, with new words spelled by how frequent their subwords are.
+    table, end = WordIds(tokenizer_path()), 49_407
+    words: Counter[bytes] = Counter()
+    for r in corpus.collect():
+        words.update([*(r["text"] or "").encode().lower().split(), b""])
+    ids = lambda w: memoryview(table[w]).cast("I").tolist() if w else [end]
+    subwords = Counter(i for w, k in words.items() for i in ids(w) for _ in range(k))
+    total, spelled = words.total(), subwords.total() + 0.5 * (end + 1)
+    chance = lambda w: math.log10(0.5 * words[w] / total + 0.5 * math.prod((subwords[i] + 0.5) / spelled for i in ids(w)))
+    by_counts = sum(chance(w) for r in held_out.collect() for w in [*(r["text"] or "").encode().lower().split(), b""])
+    assert scores.selectExpr("sum(score)").first()[0] > by_counts
 
 
 def test_empty_tables_give_empty_results(docs):
