@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from rentsignal.session import work_root
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``most_bytes`` of text (one text at least).
 
     Memory then follows the slice size, whatever the batch size; a text is never cut.
+    What Arrow holds of past batches is given back, as Python workers outlive their tasks.
     """
     for batch in batches:
         start = held = 0
@@ -28,6 +29,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text", most_byte
             held += size or 0
         if start < batch.num_rows:
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(column: str = "text") -> Column:
