@@ -1,8 +1,8 @@
 """Subword ids of whole texts at the speed of a word lookup.
 
 The tokenizer ignores case, drops white space and splits at it, so a text's
-ids are those of its words in a row.  Words recur, so each task keeps the ids
-of those it met, up to a limit in bytes, until it ends.
+ids are those of its words in a row.  Words recur, so each Python worker keeps
+the ids of those it met last, up to a limit in bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Bytes of words and ids a task remembers, about; past that it starts anew.
+#: Bytes of words and ids after which those not met since the last time are forgotten, about.
 MOST_BYTES = 40_000_000
 
 
@@ -40,25 +40,30 @@ class WordTable(dict[bytes, bytes]):
     """Maps a word to its ids as little-endian unsigned 32-bit numbers."""
 
     held = 0
+    older: dict[bytes, bytes] = {}
 
     def look_up(self, word: bytes) -> bytes:
         raise NotImplementedError
 
     def __missing__(self, word: bytes) -> bytes:
         if self.held > MOST_BYTES:
+            self.older = dict(self)
             self.clear()
             self.held = 0
-        end, before = word[-1:], word[-2:-1]
-        if end in b".," and b"a" <= before.lower() <= b"z":
-            ids = self[word[:-1]] + self[end]  # punctuation after a letter is a piece of its own
-        elif b"<|" not in word and (lower := word.lower()) != word:
-            ids = self[lower]
-        else:
-            ids = self.look_up(word)
+        if (ids := self.older.get(word)) is None:
+            ids = self.ids_of(word)
         self[word] = ids
         self.held += 170 + len(word) + len(ids)
         return ids
 
+    def ids_of(self, word: bytes) -> bytes:
+        end, before = word[-1:], word[-2:-1]
+        if end in b".," and b"a" <= before.lower() <= b"z":
+            return self[word[:-1]] + self[end]  # punctuation after a letter is a piece of its own
+        if b"<|" not in word and (lower := word.lower()) != word:
+            return self[lower]
+        return self.look_up(word)
+
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
@@ -87,3 +92,9 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+@lru_cache(maxsize=2)
+def word_ids(path: str) -> WordIds:
+    """The process's word table for a tokenizer file."""
+    return WordIds(path)
