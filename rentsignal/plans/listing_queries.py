@@ -297,6 +297,18 @@ def run_approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- encoders ---------------------------------------------------------------------
 
+# A manager's code from its class counts.
+CODE_CASE = """CASE
+    WHEN n1 = 0 AND n2 = 0 THEN 0
+    WHEN n0 = 0 AND n2 = 0 THEN 6
+    WHEN n0 = 0 AND n1 = 0 THEN 11
+    WHEN n2 = 0 THEN CASE WHEN n0 > n1 THEN 1 ELSE 4 END
+    WHEN n1 = 0 THEN CASE WHEN n0 > n2 THEN 3 ELSE 8 END
+    WHEN n0 = 0 THEN CASE WHEN n1 > n2 THEN 7 ELSE 9 END
+    WHEN n0 > n1 AND n0 > n2 THEN 2
+    WHEN n1 > n0 AND n1 > n2 THEN 5
+    ELSE 10 END"""
+
 COUNTS_CTE = f"""{TRAIN_CTE},
 counts AS (
     SELECT 'building' AS entity, building_id AS entity_id,
@@ -313,16 +325,7 @@ counts AS (
 ),
 scored AS (
     SELECT *, (n1 + 2 * n2)::DOUBLE / (n0 + n1 + n2)::DOUBLE AS score,
-           CASE WHEN entity = 'manager' THEN (CASE
-               WHEN n1 = 0 AND n2 = 0 THEN 0
-               WHEN n0 = 0 AND n2 = 0 THEN 6
-               WHEN n0 = 0 AND n1 = 0 THEN 11
-               WHEN n2 = 0 THEN CASE WHEN n0 > n1 THEN 1 ELSE 4 END
-               WHEN n1 = 0 THEN CASE WHEN n0 > n2 THEN 3 ELSE 8 END
-               WHEN n0 = 0 THEN CASE WHEN n1 > n2 THEN 7 ELSE 9 END
-               WHEN n0 > n1 AND n0 > n2 THEN 2
-               WHEN n1 > n0 AND n1 > n2 THEN 5
-               ELSE 10 END) END::INT AS code
+           CASE WHEN entity = 'manager' THEN ({CODE_CASE}) END::INT AS code
     FROM counts
 ),
 fallbacks AS (SELECT entity, avg(score) AS fallback FROM scored GROUP BY entity)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentsignal.plans import listing_queries as lq
+from rentsignal.plans import past_queries as pq
 
 from oracle_helpers import duck_rows, duck_views, spark_rows
 
@@ -41,6 +42,7 @@ CASES = {
     "two_class_labels": (lq.run_two_class_labels, lq.TWO_CLASS_LABELS_SQL),
     "description_tfidf": (lq.run_description_tfidf, lq.DESCRIPTION_TFIDF_SQL),
     "building_turnover": (lq.run_building_turnover, lq.BUILDING_TURNOVER_SQL),
+    "point_in_time_encoding": (pq.run_point_in_time_encoding, pq.POINT_IN_TIME_SQL),
     "manager_leaderboard": (lq.run_manager_leaderboard, lq.MANAGER_LEADERBOARD_SQL),
 }
 
