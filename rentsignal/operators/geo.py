@@ -36,6 +36,9 @@ MAX_ITER = 10_000
 #: Convergence tolerance in degrees: centres stop when no centre moves more.
 TOLERANCE = 1e-9
 SEED = 20
+#: Partitions that points are clustered in.  The start of a fit and its rounding
+#: depend on the layout, so it doesn't follow the session's settings.
+PARTITIONS = 16
 
 CENTRES_SCHEMA = T.StructType(
     [
@@ -93,7 +96,13 @@ def neighborhood(
 
 
 def _vectors(points: DataFrame, lon: str, lat: str) -> DataFrame:
-    return VectorAssembler(inputCols=[lon, lat], outputCol="point").transform(points.select(lon, lat))
+    """Distinct points with their number as weight, laid out alike however ``points`` are.
+
+    Coordinates have four decimals, so a city has a bounded number of them.
+    """
+    places = points.groupBy(lon, lat).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    places = places.repartition(PARTITIONS, lon, lat).sortWithinPartitions(lon, lat)
+    return VectorAssembler(inputCols=[lon, lat], outputCol="point").transform(places)
 
 
 def _assignment_sizes(points: DataFrame, centres: list[tuple[float, float]], lon: str, lat: str) -> dict[int, int]:
@@ -120,7 +129,8 @@ def fit_kmeans(
 
     A fit whose centres are not distinct or leave a centre with no nearest
     point is refitted with the next seed, so every returned centre is the
-    mean of a non-empty set of points.
+    mean of a non-empty set of points.  The same points give the same centres
+    in whichever order and partitions they come.
     """
     if points.limit(1).count() == 0:
         raise ValueError("no points strictly inside the box to cluster")
@@ -129,11 +139,11 @@ def fit_kmeans(
         model = None
         for attempt in range(attempts):
             estimator = KMeans(
-                k=k, maxIter=max_iter, seed=seed + attempt, tol=tol, featuresCol="point", initMode="k-means||"
+                k=k, maxIter=max_iter, seed=seed + attempt, tol=tol, featuresCol="point", weightCol="weight", initMode="k-means||"
             )
             model = estimator.fit(vectors)
             centres = centres_of(model)
-            sizes = _assignment_sizes(points, centres, lon, lat)
+            sizes = _assignment_sizes(vectors, centres, lon, lat)
             distinct = len(set(centres)) == len(centres)
             if distinct and all(sizes.get(i, 0) > 0 for i in range(len(centres))):
                 return model

@@ -61,6 +61,9 @@ class ForestParams:
     #: walking every tree from its root again; about 40% faster at depth 10.
     cache_node_ids: bool = True
     checkpoint_interval: int = 10
+    #: Least number of partitions the rows are spread over, and most rows of one, about.
+    partitions: int = 16
+    partition_rows: int = 200_000
 
 
 def with_categorical_metadata(df: DataFrame, arities: dict[str, int], label: str | None = "label") -> DataFrame:
@@ -86,16 +89,14 @@ def slot_array(df: DataFrame, vector: str = VECTOR, alias: str = "features") ->
 def train_forest(train: DataFrame, params: ForestParams = ForestParams(), label: str = "label") -> RandomForestClassificationModel:
     """Fit the forest on rows holding the slot columns and a label.
 
-    Tree growth makes one pass over the data per level, so the input is
-    spread over at least as many partitions as the session has task slots;
-    hash partitioning on the row values keeps that layout, and so the
-    bootstrap draws, the same on every rerun.
+    Bootstrap draws and split candidates depend on which rows share a partition
+    and in which order.  Both follow from the rows alone, so the same rows and
+    seed give the same forest on any cluster.
     """
     rows = train.select(label, *SLOT_COLUMNS)
     work_root(rows.sparkSession)
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        rows = rows.repartition(slots, *rows.columns)
+    partitions = max(params.partitions, -(-rows.count() // params.partition_rows))
+    rows = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     data = assemble(rows, params.arities, label=label)
     estimator = RandomForestClassifier(
         featuresCol=VECTOR,

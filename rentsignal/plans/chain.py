@@ -1,5 +1,6 @@
 """The four batch jobs and the chain that runs them in order.
 
+0. ``fit_neighborhoods``: cluster the training coordinates, once for all jobs.
 1. ``fit_features``: fit the feature state on labelled listings, write the
    state, the training feature table, its quarantine and a LibSVM export.
 2. ``transform_features``: apply the saved state to the current fresh
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentsignal.operators import model as mdl
-from rentsignal.operators import sampling
+from rentsignal.operators import geo, sampling
 from rentsignal.operators.rows import current_rows, training_rows
 from rentsignal.operators.validation import problems
-from rentsignal.plans.features import FeatureParams, featurize, fit_state, load_state, save_state
+from rentsignal.plans.features import FeatureParams, featurize, fit_neighborhoods, fit_state, load_state, save_state
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources.artifacts import load_table, save_table
 from rentsignal.sources.libsvm import write_libsvm
@@ -44,7 +45,8 @@ class ChainParams:
 
 
 UPSTREAM = {
-    "fit_features": [],
+    "fit_neighborhoods": [],
+    "fit_features": ["fit_neighborhoods"],
     "transform_features": ["fit_features"],
     "train_and_evaluate": ["fit_features"],
     "score_listings": ["transform_features", "train_and_evaluate"],
@@ -86,17 +88,27 @@ class Chain:
 
     # -- jobs -----------------------------------------------------------------
 
+    def fit_neighborhoods(self) -> None:
+        """Cluster the training coordinates and save the centres."""
+        geo.save_kmeans(fit_neighborhoods(self._labelled(), self.params.features), self.out("neighborhoods"))
+        self.ws.complete("fit_neighborhoods")
+
+    def centres(self) -> list[tuple[float, float]]:
+        """The neighbourhood centres that all jobs share, fitted first if need be."""
+        self.ensure("fit_neighborhoods")
+        return geo.centres_of(geo.load_kmeans(self.out("neighborhoods")))
+
     def fit_features(self) -> None:
         """Fit the state on rentals and write the training features."""
         save_table(self._labelled(), self.out("train_rows"))
         train = self.table("train_rows")
-        state = fit_state(train, self.params.features)
+        state = fit_state(train, self.params.features, geo.load_kmeans(self.out("neighborhoods")))
         save_state(state, self.out("state"))
         state = load_state(self.spark, self.out("state"), self.params.features)
         save_table(problems(train, "rentals", check_label=True), self.out("train_quarantine"))
         save_table(featurize(train, state, with_label=True), self.out("train_features"))
         write_libsvm(self.table("train_features"), self.out("train_libsvm"), order=["label", "row_id"])
-        self.ws.complete("fit_features", info={"vocabulary": state.tags, "centres": state.centres})
+        self.ws.complete("fit_features", self.ws.upstream_ids(UPSTREAM["fit_features"]), info={"vocabulary": state.tags, "centres": state.centres})
 
     def transform_features(self) -> None:
         """Apply the saved state to the current fresh listings."""

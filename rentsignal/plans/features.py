@@ -75,11 +75,19 @@ class FeatureState:
         }
 
 
-def fit_state(train: DataFrame, params: FeatureParams = FeatureParams()) -> FeatureState:
-    """Fit vocabulary, centres and encoders on training rows (one per row_id)."""
-    vocabulary = tags.top_tags(tags.tag_frequency(train), params.vocabulary_size)
+def fit_neighborhoods(train: DataFrame, params: FeatureParams = FeatureParams()) -> KMeansModel:
+    """Neighbourhood centres of the training rows inside the city box."""
     points = geo.in_box_points(train.select("longitude", "latitude"), params.box)
-    kmeans = geo.fit_kmeans(points, params.k, params.max_iter, params.seed, params.tol)
+    return geo.fit_kmeans(points, params.k, params.max_iter, params.seed, params.tol)
+
+
+def fit_state(train: DataFrame, params: FeatureParams = FeatureParams(), kmeans: KMeansModel | None = None) -> FeatureState:
+    """Fit vocabulary, centres and encoders on training rows (one per row_id).
+
+    Centres fitted before can be given as ``kmeans``.
+    """
+    vocabulary = tags.top_tags(tags.tag_frequency(train), params.vocabulary_size)
+    kmeans = kmeans or fit_neighborhoods(train, params)
     labelled = enc.attach_label(train)
     counts = enc.class_counts(labelled, "manager_id")
     n0, n1, n2 = F.col("n0"), F.col("n1"), F.col("n2")

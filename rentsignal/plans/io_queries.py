@@ -150,15 +150,13 @@ def run_import_text_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_kmeans_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every training point with the fitted and with the saved-and-loaded centres."""
-    ws = Workspace.for_data(spark, data_dir)
-    train = _train(spark, data_dir)
-    model = geo.fit_kmeans(geo.in_box_points(train.select("longitude", "latitude")))
-    path = ws.path("roundtrip", "kmeans")
-    geo.save_kmeans(model, path)
-    loaded = geo.load_kmeans(path)
-    before, after = geo.centres_of(model), geo.centres_of(loaded)
+    chain = Chain(spark, data_dir)
+    before = chain.centres()
+    path = chain.out("kmeans_copy")
+    geo.save_kmeans(geo.load_kmeans(chain.out("neighborhoods")), path)
+    after = geo.centres_of(geo.load_kmeans(path))
     if before != after:
         raise AssertionError("loaded centres differ from the saved ones")
-    return train.select(
+    return _train(spark, data_dir).select(
         "row_id", geo.neighborhood(before).alias("before"), geo.neighborhood(after).alias("after")
     )

@@ -17,6 +17,7 @@ from rentsignal.operators import geo, sampling, tags
 from rentsignal.operators.lookups import attach_lookup, flag_seen
 from rentsignal.operators.rows import current_rows, training_rows
 from rentsignal.operators.validation import problems
+from rentsignal.plans.chain import Chain
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources.artifacts import load_table, save_table
 from rentsignal.sources.tables import read_fresh_rentals, read_rentals
@@ -595,32 +596,22 @@ def run_filter_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
 FILTER_BOUNDING_BOX_SQL = f"WITH {TRAIN_CTE} SELECT row_id, longitude, latitude FROM train WHERE {BOX_SQL}"
 
 
-def fitted_centres(spark: SparkSession, data_dir: str) -> tuple[list[tuple[float, float]], str]:
-    """Fit the neighbourhood centres on the in-box training points and save them."""
-    ws = Workspace.for_data(spark, data_dir)
-    points = geo.in_box_points(_train(spark, data_dir).select("longitude", "latitude"))
-    model = geo.fit_kmeans(points)
-    path = ws.path("neighborhoods", "kmeans")
-    geo.save_kmeans(model, path)
-    return geo.centres_of(model), path
-
-
 def run_fit_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means centres of the in-box training points, saved as a model."""
-    centres, _ = fitted_centres(spark, data_dir)
+    centres = Chain(spark, data_dir).centres()
     return geo.centres_frame(spark, centres)
 
 
 def run_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and squared distances per fitted centre."""
-    centres, _ = fitted_centres(spark, data_dir)
+    centres = Chain(spark, data_dir).centres()
     points = geo.in_box_points(_train(spark, data_dir).select("longitude", "latitude"))
     return geo.cluster_cost(points, centres)
 
 
 def run_assign_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest fitted centre of every training listing, 20 outside the box."""
-    centres, _ = fitted_centres(spark, data_dir)
+    centres = Chain(spark, data_dir).centres()
     return _train(spark, data_dir).select("row_id", geo.neighborhood(centres).alias("neighborhood"))
 
 
