@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,7 @@ class Chain:
         self.data_dir = data_dir
         self.params = params
         self.ws = workspace or Workspace.for_data(spark, data_dir, parameters="" if params == ChainParams() else repr(params))
+        self.forest: RandomForestClassificationModel | None = None  # as trained by this object
         self._labelled = labelled or (lambda: training_rows(read_rentals(spark, data_dir)))
         self._fresh = fresh or (lambda: current_rows(read_fresh_rentals(spark, data_dir)))
 
@@ -146,7 +148,7 @@ class Chain:
         split = self.rebalanced_split()
         save_table(split, self.out("split_copies"))
         split = self.table("split_copies")
-        forest = mdl.train_forest(split.where("side = 'train'"), self.params.forest)
+        forest = self.forest = mdl.train_forest(split.where("side = 'train'"), self.params.forest)
         mdl.save_forest(forest, self.out("forest"))
         holdout = split.where("side = 'holdout'")
         scored = mdl.predict(forest, holdout, keep=["row_id", "copy_no", "label"])

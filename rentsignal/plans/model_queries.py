@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from rentsignal.functions.columns import encode_label
 from rentsignal.operators import model as mdl
 from rentsignal.operators import sampling
+from rentsignal.operators.importance import slot_importance
 from rentsignal.operators.rows import current_rows, training_rows
-from rentsignal.plans.chain import Chain
+from rentsignal.plans.chain import Chain, ChainParams
 from rentsignal.plans.features import featurize, fit_state, load_state, save_state
+from rentsignal.plans.pipeline import interest_model, score_with_model
 from rentsignal.plans.positions import dense_positions
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources.artifacts import load_table, save_table
@@ -162,22 +164,35 @@ def run_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_forest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the trained forest and of its saved-and-loaded copy on fresh rows."""
+    """Predictions of the forest as trained and of its saved-and-loaded copy on fresh rows."""
     chain = Chain(spark, data_dir)
-    chain.ensure("train_and_evaluate")
     chain.ensure("transform_features")
+    chain.run("train_and_evaluate")
     fresh = chain.table("fresh_features")
-    saved = mdl.load_forest(chain.out("forest"))
-    path = chain.out("forest_copy")
-    mdl.save_forest(saved, path)
-    loaded = mdl.load_forest(path)
-    if len(loaded.trees) != len(saved.trees):
+    loaded = mdl.load_forest(chain.out("forest"))
+    if len(loaded.trees) != len(chain.forest.trees):
         raise AssertionError("reloaded forest has a different number of trees")
-    before = mdl.predict(saved, fresh, keep=["row_id"]).withColumnRenamed("prediction", "before")
+    before = mdl.predict(chain.forest, fresh, keep=["row_id"]).withColumnRenamed("prediction", "before")
     after = mdl.predict(loaded, fresh, keep=["row_id"]).withColumnRenamed("prediction", "after")
     return before.join(after, "row_id")
 
 
+def run_score_with_saved_model(spark: SparkSession, data_dir: str, params: ChainParams = ChainParams()) -> DataFrame:
+    """Save feature state and forest as one model, load it and score raw fresh listings with it alone.
+
+    ``before`` is the class that the model predicted before it was saved.
+    """
+    chain = Chain(spark, data_dir, params)
+    chain.run("train_and_evaluate")
+    model = interest_model(load_state(spark, chain.out("state"), params.features), chain.forest)
+    save_table(current_rows(read_fresh_rentals(spark, data_dir)), chain.out("fresh_listings"))
+    listings = load_table(spark, chain.out("fresh_listings"))
+    save_table(model.transform(listings).select("row_id", F.col("prediction").alias("before")), chain.out("unsaved_model_predictions"))
+    model.write().overwrite().save(chain.out("interest_model"))
+    after = score_with_model(spark, chain.out("interest_model"), listings).withColumnRenamed("prediction", "after")
+    return after.join(chain.table("unsaved_model_predictions"), "row_id").select("row_id", *mdl.SLOT_COLUMNS, "before", "after")
+
+
 def run_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the keyed predictions (and a bare one-per-line form) and read them back."""
     chain = Chain(spark, data_dir)
@@ -205,12 +220,17 @@ def run_holdout_first_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     return mdl.evaluation_table(scored)
 
 
-def run_leak_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split raw listings first so no holdout label reaches any fitted state."""
+def leak_free_parts(spark: SparkSession, data_dir: str) -> Workspace:
+    """Features and forest fitted on one side of a split of raw listings.
+
+    No label of the other side reaches any fitted state.  The workspace holds
+    ``fit_features``, ``holdout_features`` and ``forest``.
+    """
     ws = Workspace.for_data(spark, data_dir, purpose="leak_free")
-    train_all = training_rows(read_rentals(spark, data_dir))
-    split = sampling.split_rows(train_all)
-    save_table(split, ws.path("split_rows"))
+    if ws.is_current("leak_free", []):
+        return ws
+    ws.begin("leak_free")
+    save_table(sampling.split_rows(training_rows(read_rentals(spark, data_dir))), ws.path("split_rows"))
     split = load_table(spark, ws.path("split_rows"))
     fit_side = split.where("side = 'train'").drop("side")
     holdout = split.where("side = 'holdout'").drop("side")
@@ -218,17 +238,28 @@ def run_leak_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     save_state(state, ws.path("state"))
     state = load_state(spark, ws.path("state"))
     save_table(featurize(fit_side, state, with_label=True), ws.path("fit_features"))
-    save_table(
-        featurize(holdout, state).join(holdout.select("row_id", encode_label("interest_level").alias("label")), "row_id"),
-        ws.path("holdout_features"),
-    )
+    labels = holdout.select("row_id", encode_label("interest_level").alias("label"))
+    save_table(featurize(holdout, state).join(labels, "row_id"), ws.path("holdout_features"))
     train = sampling.rebalance(load_table(spark, ws.path("fit_features")))
-    forest = mdl.train_forest(train, mdl.ForestParams())
-    mdl.save_forest(forest, ws.path("forest"))
-    scored = mdl.predict(forest, load_table(spark, ws.path("holdout_features")), keep=["row_id", "label"])
+    mdl.save_forest(mdl.train_forest(train, mdl.ForestParams()), ws.path("forest"))
+    ws.complete("leak_free")
+    return ws
+
+
+def run_leak_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw listings first so no holdout label reaches any fitted state."""
+    ws = leak_free_parts(spark, data_dir)
+    scored = mdl.predict(mdl.load_forest(ws.path("forest")), load_table(spark, ws.path("holdout_features")), keep=["row_id", "label"])
     return mdl.evaluation_table(scored)
 
 
+def run_slot_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy that the forest loses on unseen listings when one slot's values are shuffled."""
+    ws = leak_free_parts(spark, data_dir)
+    save_table(slot_importance(mdl.load_forest(ws.path("forest")), load_table(spark, ws.path("holdout_features"))), ws.path("slot_importance"))
+    return load_table(spark, ws.path("slot_importance"))
+
+
 # -- reports -----------------------------------------------------------------------------
 
 

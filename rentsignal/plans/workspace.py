@@ -30,16 +30,21 @@ LAYOUT = "2"
 INPUTS = ("rentals", "fresh_rentals", "rental_files")
 
 
+def files_state(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """Changes with any file under ``path``: its path, its length or its time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return tuple(files.select("path", "length", "modificationTime").agg(F.count("*"), digest).first())
+
+
 def input_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """Changes with any file of the tables: its path, its length or its time."""
+    """Changes with any file of the tables."""
     state = []
     for table in tables:
         try:
-            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{table}.parquet")
+            state.append((table, *files_state(spark, f"{data_dir}/{table}.parquet")))
         except AnalysisException:  # a folder need not have every table
             continue
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        state.append((table, *files.select("path", "length", "modificationTime").agg(F.count("*"), digest).first()))
     return repr(state)
 
 
@@ -66,6 +71,13 @@ class Workspace:
         tag = hashlib.sha1(f"{name}|{purpose}|{LAYOUT}|{parameters}|{input_state(spark, data_dir, inputs)}".encode()).hexdigest()[:16]
         return cls(spark, f"{work_root(spark)}/rentsignal/{tag}")
 
+    @classmethod
+    def for_folder(cls, spark: SparkSession, *folders: str, parameters: str = "") -> "Workspace":
+        """The workspace of folders of files, which changes with any file in them."""
+        state = repr([files_state(spark, f) for f in folders])
+        tag = hashlib.sha1(f"{LAYOUT}|{parameters}|{state}".encode()).hexdigest()[:16]
+        return cls(spark, f"{work_root(spark)}/rentsignal/{tag}")
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

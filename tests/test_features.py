@@ -214,5 +214,5 @@ def test_pipeline_stage_matches_featurize(spark, six, tmp_path):
     assert out.count() == 6 and "slots" in out.columns
     stage = fitted.stages[0]
     stage.save(str(tmp_path / "features"))
-    again = ListingFeaturesModel.load(spark, str(tmp_path / "features"), SIX_PARAMS, with_label=True)
+    again = ListingFeaturesModel.load(str(tmp_path / "features"))
     assert sorted(tuple(r) for r in again.transform(six).collect()) == sorted(tuple(r) for r in stage.transform(six).collect())
