@@ -123,7 +123,7 @@ def predict(model: RandomForestClassificationModel, df: DataFrame, keep: list[st
 
 
 def class_chances(model: RandomForestClassificationModel, df: DataFrame, weights: list[float], keep: list[str]) -> DataFrame:
-    """Each row's chances of low, medium and high interest.
+    """Each row's chances of low, medium and high interest, and the forest's class.
 
     ``weights`` says how often training used a row of each class; the forest's
     shares are divided by them, which undoes the rebalancing.
@@ -132,8 +132,14 @@ def class_chances(model: RandomForestClassificationModel, df: DataFrame, weights
     by_class = F.array(*map(F.lit, weights))
     parts = F.transform(vector_to_array("shares"), lambda share, i: share / by_class[i])
     total = F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
-    scored = model.setFeaturesCol(VECTOR).setProbabilityCol("shares").transform(data).withColumn("parts", parts)
-    return scored.select(*keep, *((F.col("parts")[i] / total).alias(name) for i, name in enumerate(("low", "medium", "high"))))
+    scored = model.setFeaturesCol(VECTOR).setPredictionCol("prediction").setProbabilityCol("shares").transform(data).withColumn("parts", parts)
+    return scored.select(*keep, *((F.col("parts")[i] / total).alias(name) for i, name in enumerate(("low", "medium", "high"))), "prediction")
+
+
+def log_loss(scored: DataFrame, label: str = "label") -> DataFrame:
+    """One row: the mean of ``-ln(p)``, where p is the chance given to a row's own label, at least 1e-15."""
+    own = F.array("low", "medium", "high")[F.col(label).cast("int")]
+    return scored.agg(F.avg(-F.log(F.greatest(own, F.lit(1e-15)))).alias("log_loss"))
 
 
 def tree_summary(model: RandomForestClassificationModel) -> list[tuple[int, int, int]]:

@@ -19,7 +19,7 @@ from rentsignal.plans.chain import Chain
 from rentsignal.plans.features import featurize, load_state
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources import column_files as cf
-from rentsignal.sources.artifacts import import_text_lookup, load_table, save_table, write_text_lookup
+from rentsignal.sources.artifacts import import_text_lookup, import_text_vocabulary, load_table, save_table, write_text_lookup, write_text_vocabulary
 from rentsignal.sources.tables import read_rental_files, read_rentals
 
 # -- column files ------------------------------------------------------------------------
@@ -160,3 +160,12 @@ def run_kmeans_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir).select(
         "row_id", geo.neighborhood(before).alias("before"), geo.neighborhood(after).alias("after")
     )
+
+
+def run_import_text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the amenity vocabulary in its old text form, then import it as the table that feature jobs read."""
+    ws = Workspace.for_data(spark, data_dir)
+    vocabulary = tags.top_tags(tags.tag_frequency(_train(spark, data_dir)))
+    write_text_vocabulary(vocabulary, ws.path("text_vocabulary"))
+    save_table(import_text_vocabulary(spark, ws.path("text_vocabulary")), ws.path("imported_vocabulary"))
+    return load_table(spark, ws.path("imported_vocabulary"))

@@ -7,6 +7,8 @@ DataFrame.  Jobs that need another job's saved outputs ask the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def run_interest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     chain.ensure("train_and_evaluate")
     weights = [chain.params.low_rate, *(float(chain.params.copies[c]) for c in (1.0, 2.0))]
     forest = mdl.load_forest(chain.out("forest"))
-    save_table(mdl.class_chances(forest, chain.table("fresh_features"), weights, ["row_id", "listing_id"]), chain.out("chances"))
+    save_table(mdl.class_chances(forest, chain.table("fresh_features"), weights, ["row_id", "listing_id"]).drop("prediction"), chain.out("chances"))
     return chain.table("chances")
 
 
@@ -260,6 +262,37 @@ def run_slot_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, ws.path("slot_importance"))
 
 
+#: Ways to rebalance training classes: how, and how often a low, medium and high row is used.
+SCHEMES = {
+    "none": (lambda rows: rows, (1.0, 1.0, 1.0)),
+    "oversample": (sampling.rebalance, (sampling.LOW_RATE, float(sampling.COPIES[1.0]), float(sampling.COPIES[2.0]))),
+    "undersample": (sampling.undersample, (sampling.LOW_RATE, sampling.MEDIUM_RATE, 1.0)),
+}
+
+
+def compare_schemes(train: DataFrame, holdout: DataFrame, params: mdl.ForestParams, folder: str) -> DataFrame:
+    """Confusion cells, accuracy and log loss on ``holdout`` of a forest per scheme, trained on ``train``.
+
+    Chances are corrected for the scheme's class mix before they are judged.  The
+    scored rows of each scheme are written under ``folder``.
+    """
+    spark, results = train.sparkSession, []
+    for name, (rebalance, weights) in SCHEMES.items():
+        forest = mdl.train_forest(rebalance(train), params)
+        save_table(mdl.class_chances(forest, holdout, list(weights), ["row_id", "label"]), f"{folder}/{name}")
+        scored = load_table(spark, f"{folder}/{name}")
+        loss = mdl.log_loss(scored).first()["log_loss"]
+        results.append(mdl.evaluation_table(scored).select(F.lit(name).alias("scheme"), "*", F.lit(loss).cast("double").alias("log_loss")))
+    return reduce(DataFrame.unionByName, results)
+
+
+def run_compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three ways to rebalance the training classes, judged on the same unseen listings."""
+    ws = leak_free_parts(spark, data_dir)
+    train, holdout = (load_table(spark, ws.path(f"{side}_features")) for side in ("fit", "holdout"))
+    return compare_schemes(train, holdout, mdl.ForestParams(), ws.path("schemes"))
+
+
 # -- reports -----------------------------------------------------------------------------
 
 

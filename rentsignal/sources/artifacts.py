@@ -8,7 +8,7 @@ holding commas or parentheses survive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A text lookup line: an opening parenthesis, the key (anything, greedy up
@@ -37,6 +37,27 @@ def write_text_lookup(df: DataFrame, key: str, value: str, path: str) -> None:
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
+def write_text_vocabulary(vocabulary: DataFrame, path: str, files: int = 3) -> None:
+    """Write the tags in order of rank, one per line, over several files."""
+    lines = vocabulary.repartitionByRange(files, "rank").sortWithinPartitions("rank")
+    lines.select(F.col("tag").alias("value")).write.mode("overwrite").text(path)
+
+
+def import_text_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """(rank, tag) of every line of a folder of text files, as it stands.
+
+    Ranks count the lines from 1, through the files in order of their names.  A file
+    is read whole: a vocabulary is small, and its lines must stay in order.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file"), "value")
+    lines = F.split("value", "\r\n|\r|\n", -1)
+    ended = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)  # the last line has an end
+    files = files.select("file", ended.alias("lines"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    placed = files.select(F.coalesce(F.sum(F.size("lines")).over(earlier), F.lit(0)).alias("before"), "lines")
+    return placed.select("before", F.posexplode("lines").alias("line", "tag")).select((F.col("before") + F.col("line") + 1).cast("int").alias("rank"), "tag")
+
+
 def import_text_lookup(spark: SparkSession, path: str, key: str = "entity_id", value: str = "value") -> DataFrame:
     """Parse ``(key,value)`` lines; a line that does not fit the form fails the job."""
     lines = spark.read.text(path)

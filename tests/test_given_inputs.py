@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import subprocess
 import sys
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from rentsignal.operators import model as mdl
 from rentsignal.operators.importance import shuffle_slots, slot_importance
 from rentsignal.operators.rows import current_rows, training_rows
 from rentsignal.plans.chain import Chain, ChainParams
-from rentsignal.plans.features import load_state
+from rentsignal.plans.features import featurize, load_state
 from rentsignal.plans.given_inputs import chain_of_folder, predict_libsvm
+from rentsignal.plans.model_queries import compare_schemes
 from rentsignal.plans.pipeline import interest_model
+from rentsignal.sources.artifacts import import_text_vocabulary, write_text_vocabulary
 from rentsignal.sources.column_files import LISTING_COLUMNS
 from rentsignal.sources.tables import read_fresh_rentals, read_rentals
 
@@ -108,3 +112,33 @@ def test_a_constant_slot_matters_nothing(spark, chain):
     assert len(found) == 35 and found["price"]["accuracy_drop"] == 0
     assert max(r["accuracy_drop"] for r in found.values()) > 0.02
     assert found == {r["feature"]: r for r in slot_importance(chain.forest, rows.repartition(7)).collect()}
+
+
+def test_vocabulary_lines_keep_their_order_over_files(spark, chain, tmp_path):
+    parts = {"part-00001": "b\n b\u00a0\n\n", "part-00000": "É*\r\na\na\n", "part-00002": "", "part-00010": "last"}
+    for name, text in parts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+    tags = ["É*", "a", "a", "b", " b\u00a0", "", "last"]
+    assert as_set(import_text_vocabulary(spark, str(tmp_path))) == [(i, t) for i, t in enumerate(tags, 1)]
+
+    # Feature jobs work with an imported vocabulary.
+    state = load_state(spark, chain.out("state"))
+    write_text_vocabulary(state.vocabulary, f"{tmp_path}/text")
+    imported = replace(state, vocabulary=import_text_vocabulary(spark, f"{tmp_path}/text"))
+    listings = chain.table("train_rows")
+    assert as_set(featurize(listings, imported)) == as_set(featurize(listings, state))
+
+
+def test_schemes_are_judged_on_the_same_rows(spark, chain, tmp_path):
+    rows = chain.table("train_features")
+    train, holdout = rows.where("hash(row_id) % 3 != 0"), rows.where("hash(row_id) % 3 = 0")
+    cells = compare_schemes(train, holdout, SMALL.forest, str(tmp_path)).collect()
+    assert len(cells) == 27
+    labels = {r["label"]: r["count"] for r in holdout.groupBy("label").count().collect()}
+    for scheme in ("none", "oversample", "undersample"):
+        own = [r for r in cells if r["scheme"] == scheme]
+        assert {k: sum(r["n"] for r in own if r["label"] == k) for k in labels} == labels
+        scored = spark.read.parquet(f"{tmp_path}/{scheme}").collect()
+        chance = [max((r["low"], r["medium"], r["high"])[int(r["label"])], 1e-15) for r in scored]
+        assert own[0]["log_loss"] == pytest.approx(-sum(map(math.log, chance)) / len(chance))
+        assert own[0]["accuracy"] == pytest.approx(sum(r["label"] == r["prediction"] for r in scored) / len(scored))
