@@ -38,7 +38,7 @@ TOLERANCE = 1e-9
 SEED = 20
 #: Partitions that points are clustered in.  The start of a fit and its rounding
 #: depend on the layout, so it doesn't follow the session's settings.
-PARTITIONS = 16
+PARTITIONS = 4
 
 CENTRES_SCHEMA = T.StructType(
     [

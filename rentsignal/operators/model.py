@@ -62,8 +62,8 @@ class ForestParams:
     cache_node_ids: bool = True
     checkpoint_interval: int = 10
     #: Least number of partitions the rows are spread over, and most rows of one, about.
-    partitions: int = 16
-    partition_rows: int = 200_000
+    partitions: int = 8
+    partition_rows: int = 100_000
 
 
 def with_categorical_metadata(df: DataFrame, arities: dict[str, int], label: str | None = "label") -> DataFrame:
