@@ -178,23 +178,13 @@ def count_strings(pieces: DataFrame, least: int) -> DataFrame:
     return strings.join(repeated, "string").groupBy("anchor", "segment").agg(runs.alias("runs"))
 
 
-def spread_join(rows: DataFrame, values: DataFrame, keys: list[str], ways: int = 16) -> DataFrame:
-    """Join ``rows`` to ``values``, unique by ``keys``, with the rows of each key spread over ``ways`` tasks.
-
-    A passage that much of the corpus shares would otherwise fill a single task.
-    """
-    way = F.pmod(F.xxhash64("text_key", "start"), F.lit(ways)).cast("int")
-    copies = values.withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return rows.withColumn("way", way).join(copies, [*keys, "way"]).drop("way")
-
-
 def find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """(text_key, runs): where the repeated strings of each text start.  Needs columns text_key and text."""
     least = settings.least
     found = saved(find_segments(texts, settings), "segments")
     common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # Copies of a text have the same segments; one row stands for them all.
-    found = spread_join(found, common, ["anchor"]).groupBy("text_key", "start", "anchor", "segment", "strings", "lead").agg(F.count("*").alias("n"))
+    found = found.join(common, "anchor").groupBy("text_key", "start", "anchor", "segment", "strings", "lead").agg(F.count("*").alias("n"))
     found = saved(found, "common-segments")
     kinds = found.groupBy("anchor", "segment").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "start", "strings", "lead")).alias("one"))
     kinds = saved(kinds, "segment-kinds")
@@ -213,7 +203,7 @@ def find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     # A segment that occurs twice is repeated as a whole.
     totals = kinds.select("anchor", "segment", F.col("n").alias("total")).join(runs, ["anchor", "segment"], "left").where("total > 1 or runs is not null")
-    judged = spread_join(found, totals, ["anchor", "segment"]).withColumn("runs", F.when(F.col("total") > 1, F.array(F.lit(0).cast("bigint"), "strings")).otherwise(F.col("runs")))
+    judged = found.join(totals, ["anchor", "segment"]).withColumn("runs", F.when(F.col("total") > 1, F.array(F.lit(0).cast("bigint"), "strings")).otherwise(F.col("runs")))
     return judged.groupBy("text_key").agg(F.collect_list(F.transform("runs", lambda r: r + F.col("start"))).alias("runs"))
 
 
