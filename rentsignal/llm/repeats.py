@@ -207,19 +207,23 @@ def find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     return judged.groupBy("text_key").agg(F.collect_list(F.transform("runs", lambda r: r + F.col("start"))).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), passage_words: int = 51) -> DataFrame:
-    """``docs`` with n_bytes, n_removed, n_spans, kept_text and n_passage_bytes in place of text.
+def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), passage_words: int | None = None) -> DataFrame:
+    """``docs`` with n_bytes, n_removed, n_spans and kept_text in place of text.
 
     Every byte covered by a string of ``settings.least`` bytes that also starts
     anywhere else is removed, in whichever document; overlaps count, and strings are
     judged on the input.  kept_text is binary: the rest of the UTF-8 bytes in order.
-    n_passage_bytes counts the bytes of the input in passages of ``passage_words``
-    words that occur more than once, which may be shorter than such strings.
+    With ``passage_words``, n_passage_bytes counts the bytes of the input in passages
+    of so many words that occur more than once, which may be shorter than such
+    strings; that takes a second search.
     Null texts count as empty.  Repeated rows repeat each other, so their long texts go.
     Needs column text; others are returned as they are, unless named like a new one.
     """
     spans = find_repeats(docs.select(text_key(), utf8()), settings)
-    return without(docs, spans, lambda text, runs: runs + [0, settings.least - 1], find_passages(docs, passage_words), passage_places(passage_words))
+    strings = lambda text, runs: runs + [0, settings.least - 1]
+    if passage_words is None:
+        return without(docs, spans, strings)
+    return without(docs, spans, strings, find_passages(docs, passage_words), passage_places(passage_words))
 
 
 def word_starts(text: bytes) -> np.ndarray:
@@ -270,8 +274,7 @@ def remove_passages(docs: DataFrame, words: int = 51) -> DataFrame:
     """``docs`` without the passages of ``words`` words that occur more than once.
 
     Words are removed whole, with the white space after them; how much white space
-    lies between words makes no difference.  Columns are those of remove_repeats(),
-    without n_passage_bytes.
+    lies between words makes no difference.  Columns are those of remove_repeats().
     """
     return without(docs, find_passages(docs, words), passage_places(words))
 

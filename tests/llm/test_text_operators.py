@@ -215,6 +215,14 @@ def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
     assert scores.selectExpr("sum(score)").first()[0] > by_counts
 
 
+def test_shared_passages_are_counted_on_request(spark):
+    shared = prose(55)
+    rows = spark.createDataFrame([(0, shared), (1, prose(70) + " " + shared), (2, prose(90)), (3, None)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in remove_repeats(rows.selectExpr("*", "'x' as n_bytes"), passage_words=51).collect()}
+    assert [found[i]["n_passage_bytes"] for i in range(4)] == [len(shared), len(shared), 0, 0]
+    assert found[0]["n_bytes"] == len(shared)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     assert remove_repeats(none).count() == near_duplicates(none).count() == repetition_report(none).count() == 0
