@@ -28,7 +28,7 @@ from rentsignal.operators import geo, sampling
 from rentsignal.operators.rows import current_rows, training_rows
 from rentsignal.operators.validation import problems
 from rentsignal.plans.features import FeatureParams, featurize, fit_neighborhoods, fit_state, load_state, save_state
-from rentsignal.plans.workspace import Workspace
+from rentsignal.plans.workspace import Workspace, input_state
 from rentsignal.sources.artifacts import load_table, save_table
 from rentsignal.sources.libsvm import write_libsvm
 from rentsignal.sources.tables import read_fresh_rentals, read_rentals
@@ -70,12 +70,16 @@ class Chain:
         """``labelled`` and ``fresh`` override where listings come from.
 
         By default training rows are ``rentals`` (one per row_id) and fresh
-        rows are the current versions of ``fresh_rentals``.
+        rows are the current versions of ``fresh_rentals``.  New fresh rows
+        are featurised and scored with the forest there is; only new training
+        rows train another.  A given ``workspace`` must change with its inputs.
         """
         self.spark = spark
         self.data_dir = data_dir
         self.params = params
-        self.ws = workspace or Workspace.for_data(spark, data_dir, parameters="" if params == ChainParams() else repr(params))
+        parameters = "" if params == ChainParams() else repr(params)
+        self.ws = workspace or Workspace.for_data(spark, data_dir, inputs=("rentals",), parameters=parameters)
+        self._given = workspace is not None
         self.forest: RandomForestClassificationModel | None = None  # as trained by this object
         self._labelled = labelled or (lambda: training_rows(read_rentals(spark, data_dir)))
         self._fresh = fresh or (lambda: current_rows(read_fresh_rentals(spark, data_dir)))
@@ -114,13 +118,14 @@ class Chain:
 
     def transform_features(self) -> None:
         """Apply the saved state to the current fresh listings."""
+        fresh_state = self._fresh_state()
         state = load_state(self.spark, self.out("state"), self.params.features)
         current = self._fresh()
         save_table(problems(current, "fresh_rentals", check_label=False), self.out("fresh_quarantine"))
         save_table(featurize(current, state), self.out("fresh_features"))
         fresh = self.table("fresh_features").withColumn("label", F.lit(0.0))
         write_libsvm(fresh, self.out("fresh_libsvm"))
-        self.ws.complete("transform_features", self.ws.upstream_ids(UPSTREAM["transform_features"]))
+        self.ws.complete("transform_features", self.ws.upstream_ids(UPSTREAM["transform_features"]), info={"fresh": fresh_state})
 
     def save_rebalanced_set(self) -> None:
         """Write the rebalanced copies (keyed Parquet and LibSVM) for later training runs."""
@@ -181,9 +186,15 @@ class Chain:
         """Run ``stage`` (and what it needs) unless its outputs are current."""
         for name in UPSTREAM[stage]:
             self.ensure(name)
-        if not self.ws.is_current(stage, UPSTREAM[stage]):
+        if not self.ws.is_current(stage, UPSTREAM[stage]) or (stage == "transform_features" and self._fresh_changed()):
             self._start(stage)
 
+    def _fresh_state(self) -> str | None:
+        return None if self._given else input_state(self.spark, self.data_dir, ("fresh_rentals",))
+
+    def _fresh_changed(self) -> bool:
+        return not self._given and self.ws.marker("transform_features")["info"].get("fresh") != self._fresh_state()
+
     def run_all(self) -> DataFrame:
         """The whole chain, resuming from the last complete job."""
         self.ensure("score_listings")

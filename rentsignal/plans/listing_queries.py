@@ -508,7 +508,8 @@ def building_turnover(fresh: DataFrame) -> DataFrame:
     versions = rows.groupBy("row_id", "received_at").agg(F.min("building_id").alias("building_id"), F.count("*").alias("n"))
     first = F.min("received_at").over(Window.partitionBy("row_id"))
     versions = versions.withColumn("revised", (F.col("received_at") > first).cast("bigint"))
-    month = F.date_format("received_at", "yyyy-MM").alias("month")
+    utc = F.expr("timestampadd(MICROSECOND, unix_micros(received_at), TIMESTAMP_NTZ'1970-01-01 00:00:00')")  # whatever the session's zone
+    month = F.substring(utc.cast("string"), 1, 7).alias("month")
     totals = versions.groupBy("building_id", month).agg(
         F.sum("n").alias("deliveries"), F.coalesce(F.sum("revised"), F.lit(0)).cast("bigint").alias("revisions"), F.sum(F.col("n") - 1).alias("redeliveries")
     )

@@ -2,23 +2,26 @@
 
 The current-listings table holds the latest received version of every
 row_id.  Incremental scoring re-featurises and re-scores only the row_ids of
-each arriving batch, with the saved feature state and forest, and records
-every finished batch so a rerun of a done batch changes nothing.
+each delivery, with the saved feature state and forest.  Files are recorded
+once they are merged, so a run without new files changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentsignal.functions.columns import row_is_valid
 from rentsignal.operators import model as mdl
 from rentsignal.plans.chain import Chain
+from rentsignal.plans.deliveries import Deliveries, delivery_id
 from rentsignal.plans.features import FeatureState, featurize, load_state
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources.keyed_table import KeyedTable
-from rentsignal.sources.tables import read_fresh_rentals
+from rentsignal.sources.tables import FRESH_RENTALS_SCHEMA
 
 CURRENT_COLUMNS = [
     "row_id",
@@ -40,22 +43,37 @@ CURRENT_COLUMNS = [
 ]
 
 
-def arrival_batch(received_at: F.Column) -> F.Column:
-    """Arrival batch of a row: the quarter it was received, ``yyyy-Qn``."""
-    return F.concat(F.year(received_at).cast("string"), F.lit("-Q"), F.quarter(received_at).cast("string"))
+def merge_deliveries(deliveries: Deliveries, merge: Callable[[str, DataFrame], object]) -> None:
+    """Hand all files that are new or rewritten to ``merge``, as one batch, and record them."""
+    files = deliveries.arrived()
+    if files:
+        merge(delivery_id(files), deliveries.rows(files))
+        deliveries.record(files)
 
 
 def run_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the arriving fresh listings into the current table by row_id."""
-    ws = Workspace.for_data(spark, data_dir, purpose="upsert")
-    table = KeyedTable(spark, ws.path("current_rentals"))
-    table.merge(read_fresh_rentals(spark, data_dir), batch_id="fresh_rentals")
+    """The current table, with fresh listings that have arrived since the last run merged in by row_id.
+
+    The table outlasts the files: listings stay when a later delivery takes the
+    place of the one they came in.
+    """
+    ws = Workspace.for_data(spark, data_dir, purpose="upsert", inputs=())
+    table = KeyedTable(spark, ws.path("current_rentals"), schema=FRESH_RENTALS_SCHEMA)
+    merge_deliveries(Deliveries(ws, data_dir, "fresh_rentals"), lambda batch_id, batch: table.merge(batch, batch_id))
     return table.read().select(*CURRENT_COLUMNS)
 
 
 # -- incremental scoring -----------------------------------------------------------------
 
-PREDICTION_COLUMNS = ["row_id", "listing_id", "prediction", "received_at", "valid"]
+PREDICTION_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("listing_id", T.DoubleType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("valid", T.BooleanType()),
+    ]
+)
 
 
 def score_versions(rows: DataFrame, state: FeatureState, forest) -> DataFrame:
@@ -72,58 +90,48 @@ def score_versions(rows: DataFrame, state: FeatureState, forest) -> DataFrame:
 
 
 class IncrementalScorer:
-    """Merges batches into the current table and rescores only their row_ids."""
+    """Merges deliveries into the current table and rescores only their row_ids.
+
+    Each trained forest has its own predictions.  A new forest first scores
+    every current listing, from then on only what arrives.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, ws: Workspace | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, ws: Workspace | None = None, chain: Chain | None = None):
         self.spark = spark
-        self.chain = Chain(spark, data_dir)
-        self.ws = ws or Workspace.for_data(spark, data_dir, purpose="incremental")
-        self.current = KeyedTable(spark, self.ws.path("current_rentals"))
-        self.predictions = KeyedTable(spark, self.ws.path("predictions"))
-        self._state = None
-        self._forest = None
-
-    def prepare(self) -> None:
-        """Make sure the saved feature state and forest exist, and load them."""
+        self.chain = chain or Chain(spark, data_dir)
+        self.ws = ws or Workspace.for_data(spark, data_dir, purpose="incremental", inputs=())
+        self.current = KeyedTable(spark, self.ws.path("current_rentals"), schema=FRESH_RENTALS_SCHEMA)
         self.chain.ensure("train_and_evaluate")
-        self._state = load_state(self.spark, self.chain.out("state"))
-        self._forest = mdl.load_forest(self.chain.out("forest"))
-
-    def done_batches(self) -> set[str]:
-        try:
-            return {r[0] for r in self.spark.read.parquet(self.ws.path("batches_done")).collect()}
-        except AnalysisException:
-            return set()
-
-    def process(self, batch_id: str, batch: DataFrame) -> bool:
-        """Score one batch unless it is recorded as done; returns whether it ran."""
-        if batch_id in self.done_batches():
-            return False
-        if self._state is None:
-            self.prepare()
+        model = self.chain.ws.run_id("train_and_evaluate")
+        self.predictions = KeyedTable(spark, self.ws.path("predictions", model), schema=PREDICTION_SCHEMA)
+        self._model = None
+        if self.predictions.versions().isEmpty() and not self.current.versions().isEmpty():
+            self._score(self.current.read(), "")
+
+    def _score(self, rows: DataFrame, batch_id: str) -> None:
+        if self._model is None:
+            self._model = load_state(self.spark, self.chain.out("state")), mdl.load_forest(self.chain.out("forest"))
+        self.predictions.merge(score_versions(rows, *self._model), batch_id)
+
+    def process(self, batch_id: str, batch: DataFrame) -> None:
+        """Merge and score one batch; the same batch again changes nothing."""
         self.current.merge(batch.select(*CURRENT_COLUMNS), batch_id)
         versions = self.current.read_keys(batch.select("row_id")).persist()
         try:
-            self.predictions.merge(score_versions(versions, self._state, self._forest), batch_id)
+            self._score(versions, batch_id)
         finally:
             versions.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
-            self.ws.path("batches_done")
-        )
-        return True
 
     def table(self) -> DataFrame:
-        preds = self.predictions.read()
-        if preds is None:
-            return self.spark.createDataFrame([], "row_id string, listing_id double, prediction double")
-        return preds.where("valid").select("row_id", "listing_id", "prediction")
+        return self.predictions.read().where("valid").select("row_id", "listing_id", "prediction")
 
 
-def run_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score fresh listings batch by batch (by arrival quarter), rescoring only each batch's row_ids."""
-    scorer = IncrementalScorer(spark, data_dir)
-    fresh = read_fresh_rentals(spark, data_dir).withColumn("_batch", arrival_batch(F.col("received_at")))
-    for batch in sorted(r[0] for r in fresh.select("_batch").distinct().collect()):
-        scorer.process(batch, fresh.where(F.col("_batch") == batch).drop("_batch"))
+def score_deliveries(scorer: IncrementalScorer, data_dir: str) -> DataFrame:
+    """Score the fresh listings in files that have arrived since the last run."""
+    merge_deliveries(Deliveries(scorer.ws, data_dir, "fresh_rentals"), scorer.process)
     return scorer.table()
 
+
+def run_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of all current listings, of which only new deliveries are scored."""
+    return score_deliveries(IncrementalScorer(spark, data_dir), data_dir)

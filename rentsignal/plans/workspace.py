@@ -17,7 +17,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentsignal.session import work_root
@@ -30,11 +30,18 @@ LAYOUT = "2"
 INPUTS = ("rentals", "fresh_rentals", "rental_files")
 
 
+#: What tells one state of a file from another.
+FILE = ["path", "length", "modificationTime"]
+
+
+def files_of(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and time of every file under ``path``."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(*FILE)
+
+
 def files_state(spark: SparkSession, path: str) -> tuple[int, int | None]:
     """Changes with any file under ``path``: its path, its length or its time."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return tuple(files.select("path", "length", "modificationTime").agg(F.count("*"), digest).first())
+    return tuple(files_of(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64(*FILE))).first())
 
 
 def input_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
@@ -66,6 +73,7 @@ class Workspace:
 
         The folder name depends on the files of the ``inputs`` tables and on the
         parameters, so outputs of other inputs or settings are never picked up.
+        Without ``inputs`` it lasts while the folder's files come and go.
         """
         name = data_dir if "://" in data_dir else os.path.abspath(data_dir)
         tag = hashlib.sha1(f"{name}|{purpose}|{LAYOUT}|{parameters}|{input_state(spark, data_dir, inputs)}".encode()).hexdigest()[:16]

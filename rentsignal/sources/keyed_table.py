@@ -9,8 +9,8 @@ batching, order and repeats: merging a batch twice changes nothing.
 
 The cost of a merge is the size of the batch, never the size of the table;
 reads that only need some keys scan the table with a size-checked broadcast
-semi-join.  ``compact`` folds all batches into one when the version log has
-grown long.  On a lakehouse format the same step is a ``MERGE INTO``.
+semi-join.  ``compact`` writes a new table with one batch when the version log
+has grown long.  On a lakehouse format the same step is a ``MERGE INTO``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentsignal.operators.lookups import sized_broadcast
 from rentsignal.operators.rows import latest_per_key
@@ -38,21 +39,21 @@ def _stored(batch_id: str) -> str:
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "row_id", order: str = "received_at"):
+    """``schema`` is what a table without any rows yet is read as."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "row_id", order: str = "received_at", schema: T.StructType | None = None):
         self.spark = spark
         self.path = path
         self.key = key
         self.order = order
+        self.schema = schema
 
     def versions(self) -> DataFrame | None:
-        """Every stored version with its ``batch`` id, or None before the first merge."""
+        """Every stored version with its ``batch`` id; before the first, none or, without a schema, None."""
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
-            return None
-
-    def exists(self) -> bool:
-        return self.versions() is not None
+            return self.schema and self.spark.createDataFrame([], self.schema).withColumn(BATCH, F.lit(""))
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> str:
         """Write ``batch`` as one more version batch; returns its id.
@@ -60,7 +61,7 @@ class KeyedTable:
         Without an id a fresh one is taken; merging the same rows again then
         only adds identical versions, which reads collapse.
         """
-        batch_id = batch_id or uuid.uuid4().hex
+        batch_id = uuid.uuid4().hex if batch_id is None else batch_id
         rows = latest_per_key(batch, self.key, self.order).withColumn(BATCH, F.lit(_stored(batch_id)))
         (
             rows.write.mode("overwrite")
@@ -94,10 +95,14 @@ class KeyedTable:
         wanted = sized_broadcast(keys.select(F.col(keys.columns[0]).alias(self.key)).distinct())
         return latest_per_key(versions.join(wanted, self.key, "left_semi"), self.key, self.order).drop(BATCH)
 
-    def compact(self) -> None:
-        """Fold every batch into one, keeping only current rows."""
+    def compact(self, path: str) -> KeyedTable:
+        """A new table at ``path`` with the current rows as one batch.
+
+        This table stays as it is, so that a stop loses nothing; jobs switch to
+        the new one once it is returned.
+        """
+        folded = KeyedTable(self.spark, path, self.key, self.order, self.schema)
         current = self.read()
-        if current is None:
-            return
-        folded = current.checkpoint(eager=True)
-        folded.withColumn(BATCH, F.lit(_stored(""))).write.mode("overwrite").partitionBy(BATCH).parquet(self.path)
+        if current is not None:
+            folded.merge(current, batch_id="")
+        return folded

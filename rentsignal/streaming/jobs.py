@@ -20,15 +20,29 @@ from pyspark.sql import types as T
 from rentsignal.functions.columns import encode_label, normalized_tags, row_is_valid
 from rentsignal.operators import encoders as enc
 from rentsignal.plans.chain import Chain
+from rentsignal.operators.validation import problems
+from rentsignal.plans.deliveries import Deliveries
 from rentsignal.plans.features import featurize, load_state
 from rentsignal.plans.merge_queries import CURRENT_COLUMNS, IncrementalScorer
 from rentsignal.plans.workspace import Workspace
 from rentsignal.sources import column_files as cf
 from rentsignal.sources.keyed_table import BATCH, KeyedTable, batch_label
-from rentsignal.sources.tables import SCHEMAS, conform, table_path
+from rentsignal.sources.tables import FRESH_RENTALS_SCHEMA, SCHEMAS, conform, table_path
 from rentsignal.operators.model import SLOT_COLUMNS
 
 
+FEATURES_SCHEMA = T.StructType(
+    [T.StructField("row_id", T.StringType()), T.StructField("received_at", T.TimestampType()), T.StructField("valid", T.BooleanType())]
+    + [T.StructField(name, T.DoubleType()) for name in SLOT_COLUMNS]
+)
+
+ENCODERS_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("entity", "entity_id", "entity_key")]
+    + [T.StructField(name, T.LongType()) for name in ("n0", "n1", "n2", "epoch")]
+    + [T.StructField("score", T.DoubleType()), T.StructField("code", T.IntegerType())]
+)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream over the files of table ``name`` in a data folder.
 
@@ -57,33 +71,48 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
     query.awaitTermination()
 
 
+def _present_run(ws: Workspace, data_dir: str, name: str) -> Workspace:
+    """Where the stream over table ``name`` keeps its state: a new place once a file was rewritten."""
+    return Workspace(ws.spark, ws.path(f"run-{Deliveries(ws, data_dir, name).stream_run():06d}"))
+
+
+def _write_parts(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write ``rows`` in place of the partitions that they belong to, so that a replay repeats nothing."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
 # -- current listings ----------------------------------------------------------------
 
 
 def run_stream_upsert_fresh_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each micro-batch of fresh rows into the current-listings table."""
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_upsert", inputs=("rentals",))
-    table = KeyedTable(spark, ws.path("current_rentals"))
+    """Merge each micro-batch of fresh rows into the lasting current-listings table."""
+    ws = Workspace.for_data(spark, data_dir, purpose="stream_upsert", inputs=())
+    table = KeyedTable(spark, ws.path("current_rentals"), schema=FRESH_RENTALS_SCHEMA)
+    run = _present_run(ws, data_dir, "fresh_rentals")
     _run(
         stream_table(spark, data_dir, "fresh_rentals"),
-        lambda df, epoch: table.merge(df, batch_label(epoch)),
-        ws.path("_checkpoint"),
+        lambda df, epoch: table.merge(df, f"{run.root[-6:]}-{batch_label(epoch)}"),
+        run.path("_checkpoint"),
     )
     return table.read().select(*CURRENT_COLUMNS)
 
 
 def run_stream_transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current feature row per listing as fresh rows stream in."""
+    """Keep one current feature row per listing as fresh rows stream in.
+
+    Rows that can't be featurised are written to ``quarantine``, with the reason.
+    """
     chain = Chain(spark, data_dir)
     chain.ensure("fit_features")
     state = load_state(spark, chain.out("state"))
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_features", inputs=("rentals",))
+    ws = _present_run(Workspace.for_data(spark, data_dir, purpose="stream_features", inputs=("rentals",)), data_dir, "fresh_rentals")
     current = KeyedTable(spark, ws.path("current_rentals"))
-    features = KeyedTable(spark, ws.path("features"))
+    features = KeyedTable(spark, ws.path("features"), schema=FEATURES_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         label = batch_label(epoch)
         current.merge(batch, label)
+        _write_parts(problems(batch, "fresh_rentals", check_label=False).withColumn(BATCH, F.lit(label)), ws.path("quarantine"), BATCH)
         versions = current.read_keys(batch.select("row_id"), up_to=label).persist()
         try:
             valid = versions.where(row_is_valid("description", "created"))
@@ -101,12 +130,11 @@ def run_stream_transform_features(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_stream_score_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score fresh listings as they stream in; a revision replaces its prediction."""
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_score", inputs=("rentals",))
+    ws = _present_run(Workspace.for_data(spark, data_dir, purpose="stream_score", inputs=("rentals",)), data_dir, "fresh_rentals")
     scorer = IncrementalScorer(spark, data_dir, ws)
-    scorer.prepare()
     _run(
         stream_table(spark, data_dir, "fresh_rentals"),
-        lambda df, epoch: scorer.process(f"epoch-{batch_label(epoch)}", df),
+        lambda df, epoch: scorer.process(batch_label(epoch), df),
         ws.path("_checkpoint"),
     )
     return scorer.table()
@@ -123,8 +151,8 @@ def run_stream_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     the old version's -1.  Both versions are read from the version log as
     of the batch, so a replayed batch writes the same change again.
     """
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_tags", inputs=("rentals",))
-    current = KeyedTable(spark, ws.path("current_rentals"))
+    ws = _present_run(Workspace.for_data(spark, data_dir, purpose="stream_tags", inputs=()), data_dir, "fresh_rentals")
+    current = KeyedTable(spark, ws.path("current_rentals"), schema=FRESH_RENTALS_SCHEMA)
     deltas_path = ws.path("tag_deltas")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -132,10 +160,7 @@ def run_stream_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         current.merge(batch, label)
         keys = batch.select("row_id")
         after = current.read_keys(keys, up_to=label).select("row_id", "received_at", "features")
-        before = current.read_keys(keys, before=label)
-        if before is None:
-            before = spark.createDataFrame([], "row_id string, received_at timestamp, features array<string>")
-        before = before.select(
+        before = current.read_keys(keys, before=label).select(
             "row_id", F.col("received_at").alias("old_at"), F.col("features").alias("old_features")
         )
         changed = after.join(before, "row_id", "left").where(
@@ -146,13 +171,7 @@ def run_stream_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
             F.explode(normalized_tags("old_features")).alias("tag"), F.lit(-1).alias("d")
         )
         delta = plus.unionByName(minus).groupBy("tag").agg(F.sum("d").cast("bigint").alias("n"))
-        (
-            delta.withColumn(BATCH, F.lit(label))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(deltas_path)
-        )
+        _write_parts(delta.withColumn(BATCH, F.lit(label)), deltas_path, BATCH)
 
     _run(stream_table(spark, data_dir, "fresh_rentals"), handle, ws.path("_checkpoint"))
     try:
@@ -170,13 +189,15 @@ def run_stream_entity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts, scores and codes maintained as labelled rows stream in.
 
     A streaming ``dropDuplicates`` on row_id counts every listing once; the
-    per-entity counts are a streaming aggregation whose updated rows are
-    merged into a keyed table.  Fallbacks are computed when the table is read.
+    per-entity counts are a streaming aggregation.  Each batch merges the
+    entities that it changes into the encoder table and the three lookup tables.
+    Fallbacks are computed when the table is read.
     The de-duplication state holds every row_id seen, so large deployments
     should use the RocksDB state store provider.
     """
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_encoders", inputs=("rentals",))
-    table = KeyedTable(spark, ws.path("entity_counts"), key="entity_key", order="epoch")
+    ws = _present_run(Workspace.for_data(spark, data_dir, purpose="stream_encoders", inputs=()), data_dir, "rentals")
+    table = KeyedTable(spark, ws.path("encoders"), key="entity_key", order="epoch", schema=ENCODERS_SCHEMA)
+    lookups = {name: KeyedTable(spark, ws.path("lookups", name), key=enc.ENTITY_KEYS[entity], order="epoch") for name, entity, _ in enc.LOOKUPS}
     rows = stream_table(spark, data_dir, "rentals").dropDuplicates(["row_id"])
     labelled = rows.select(
         encode_label("interest_level").alias("label"),
@@ -194,19 +215,18 @@ def run_stream_entity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keyed = batch.withColumn("entity_key", F.concat_ws(":", "entity", "entity_id")).withColumn(
-            "epoch", F.lit(epoch).cast("bigint")
-        )
-        table.merge(keyed, batch_label(epoch))
+        batch = batch.persist()
+        try:
+            encoded = enc.encoder_table(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
+            table.merge(encoded.withColumn("entity_key", F.to_json(F.struct("entity", "entity_id"))), batch_label(epoch))
+            for name, entity, value in enc.LOOKUPS:
+                rows = encoded.where(F.col("entity") == entity).select(F.col("entity_id").alias(enc.ENTITY_KEYS[entity]), value, "epoch")
+                lookups[name].merge(rows, batch_label(epoch))
+        finally:
+            batch.unpersist()
 
     _run(counts, handle, ws.path("_checkpoint"), output_mode="update")
-    current = table.read().select("entity", "entity_id", F.col("n0").cast("bigint"), F.col("n1").cast("bigint"), F.col("n2").cast("bigint"))
-    encoded = enc.encoder_table(current)
-    for name, entity, value in enc.LOOKUPS:
-        key = enc.ENTITY_KEYS[entity]
-        encoded.where(F.col("entity") == entity).select(F.col("entity_id").alias(key), value).write.mode(
-            "overwrite"
-        ).parquet(ws.path("lookups", name))
+    encoded = table.read().drop("entity_key", "epoch")
     return enc.with_fallbacks(encoded, enc.fallbacks_of(encoded))
 
 
@@ -218,15 +238,22 @@ LISTING_ROW_SCHEMA = T.StructType(
 )
 
 
+VALUES_SCHEMA = (
+    "path string, drop_id bigint, split string, attribute string, row_id string, num_value double, str_value string, "
+    "list_value array<string>, drop bigint, epoch bigint"
+)
+
+
 def run_stream_ingest_column_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows from column files as they land, rebuilt per touched drop.
 
     Each batch's parsed values are written under its epoch (so a replay
     overwrites, never duplicates), then the listing rows of every drop the
     batch touched are rebuilt from all values of that drop.  A drop's files
-    may land days apart: the drop's rows update as each file arrives.
+    may land days apart: the drop's rows update as each file arrives.  A row_id
+    that any two drops have values for is left out, complete or not.
     """
-    ws = Workspace.for_data(spark, data_dir, purpose="stream_files", inputs=("rentals",))
+    ws = _present_run(Workspace.for_data(spark, data_dir, purpose="stream_files", inputs=()), data_dir, "rental_files")
     values_path = ws.path("column_values")
     listings_path = ws.path("listings")
     quarantine_path = ws.path("file_quarantine")
@@ -234,37 +261,27 @@ def run_stream_ingest_column_files(spark: SparkSession, data_dir: str) -> DataFr
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            cf.quarantined_files(batch).withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("epoch").parquet(quarantine_path)
-            cf.keyed_values(batch).withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("epoch").parquet(values_path)
+            _write_parts(cf.quarantined_files(batch).withColumn("epoch", F.lit(epoch)), quarantine_path, "epoch")
+            values = cf.keyed_values(batch).withColumn("epoch", F.lit(epoch)).withColumn("drop", F.col("drop_id"))
+            _write_parts(values, values_path, "drop", "epoch")
             drops = sorted(r[0] for r in batch.select("drop_id").distinct().collect())
         finally:
             batch.unpersist()
         if not drops:
             return
-        values = spark.read.parquet(values_path).where(F.col("drop_id").isin(drops)).drop("epoch")
+        values = spark.read.schema(VALUES_SCHEMA).parquet(values_path).where(F.col("drop").isin(drops)).drop("drop", "epoch")
         rows, _ = cf.assemble_listings(values.dropDuplicates(["path", "row_id"]))
         listings = cf.listings_from_rows(rows).checkpoint(eager=True)
         # One empty row per touched drop, so a drop left with no listing still replaces its old rows.
         placeholders = spark.createDataFrame(
             [(None, d, None) + (None,) * len(cf.LISTING_COLUMNS) for d in drops], LISTING_ROW_SCHEMA
         )
-        (
-            listings.unionByName(placeholders)
-            .withColumn("drop", F.col("drop_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("drop")
-            .parquet(listings_path)
-        )
+        _write_parts(listings.unionByName(placeholders).withColumn("drop", F.col("drop_id")), listings_path, "drop")
 
     _run(stream_table(spark, data_dir, "rental_files"), handle, ws.path("_checkpoint"))
     try:
         listings = spark.read.parquet(listings_path).drop("drop").where(F.col("row_id").isNotNull())
     except AnalysisException:
         return spark.createDataFrame([], LISTING_ROW_SCHEMA)
-    several = listings.groupBy("row_id").agg(F.count(F.lit(1)).alias("drops")).where("drops > 1")
+    several = spark.read.schema(VALUES_SCHEMA).parquet(values_path).groupBy("row_id").agg(F.min("drop").alias("first"), F.max("drop").alias("last")).where("first < last")
     return listings.join(several, "row_id", "left_anti")

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from fixtures import TRAIN_BODIES, files_frame, fresh_rows
 from oracle_helpers import spark_rows
 from rentsignal.operators.rows import current_rows
+from rentsignal.operators import model as mdl
 from rentsignal.plans import io_queries as io
 from rentsignal.plans import listing_queries as lq
 from rentsignal.plans import merge_queries as mq
 from rentsignal.plans import model_queries as mo
+from rentsignal.plans.chain import Chain, ChainParams
+from rentsignal.plans.features import load_state
 from rentsignal.sources.keyed_table import KeyedTable
 from rentsignal.sources.tables import read_fresh_rentals
 from rentsignal.streaming import jobs as st
@@ -74,6 +77,53 @@ def test_stream_upsert_resumes_without_repeats(spark, tmp_path):
     assert got["1"]["price"] == 1100.0 and got["3"]["manager_id"] is None
 
 
+def test_later_deliveries_add_to_earlier_ones(spark, tmp_path):
+    df = versions(spark)
+    deliver = lambda where: df.where(where).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "data" / "fresh_rentals.parquet"))
+    data_dir = str(tmp_path / "data")
+    jobs = (mq.run_upsert_fresh_rentals, st.run_stream_upsert_fresh_rentals)
+    deliver("row_id = '3' OR description = 'first'")
+    assert [{r["row_id"] for r in job(spark, data_dir).collect()} for job in jobs] == [{"1", "3"}] * 2
+    deliver("row_id = '2' OR description IN ('revised', 'older')")  # takes the place of the first files
+    for job in jobs + jobs:
+        assert spark_rows(job(spark, data_dir)) == spark_rows(current_rows(df).select(*mq.CURRENT_COLUMNS))
+
+
+def test_streams_read_a_rewritten_file(spark, tmp_path):
+    df, data_dir = versions(spark), tmp_path / "data"
+    data_dir.mkdir()
+    for i, (rows, want) in enumerate([(df.limit(0), 0), (df.where("row_id = '1'"), 1), (df, 3)]):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"v{i}"))
+        shutil.copy(next((tmp_path / f"v{i}").glob("*.parquet")), data_dir / "fresh_rentals.parquet")
+        assert st.run_stream_upsert_fresh_rentals(spark, str(data_dir)).count() == want
+        assert {r["n"] for r in st.run_stream_tag_frequency(spark, str(data_dir)).collect()} == ({want} if want else set())
+
+
+def test_only_what_arrives_is_scored(spark, data_root, tmp_path):
+    data_dir = str(tmp_path)
+    shutil.copy(f"{data_root}/sf0.001/rentals.parquet", data_dir)
+    fresh = read_fresh_rentals(spark, f"{data_root}/sf0.001")
+    parts = [F.crc32(F.col("row_id").cast("binary")) % 10 != 0, F.crc32(F.col("row_id").cast("binary")) % 10 == 0]
+    models = set()
+    for part in parts:
+        fresh.where(part).coalesce(1).write.mode("overwrite").parquet(f"{data_dir}/fresh_rentals.parquet")
+        chain = Chain(spark, data_dir, ChainParams(forest=mdl.ForestParams(num_trees=3, max_depth=3)))
+        scorer = mq.IncrementalScorer(spark, data_dir, chain=chain)
+        scored = mq.score_deliveries(scorer, data_dir)
+        chain.ensure("transform_features")
+        models.add(chain.ws.run_id("train_and_evaluate"))
+    assert len(models) == 1  # new listings train no other forest
+    assert chain.table("fresh_features").where(~parts[1]).isEmpty()
+    want = mq.score_versions(current_rows(fresh), load_state(spark, chain.out("state")), mdl.load_forest(chain.out("forest")))
+    want = spark_rows(want.where("valid").select(*scored.columns))
+    assert spark_rows(scored) == want
+    sizes = sorted(r["count"] for r in scorer.predictions.versions().groupBy("batch").count().collect())
+    assert sizes == sorted(fresh.where(part).select("row_id").distinct().count() for part in parts)
+    chain.ws.complete("train_and_evaluate", chain.ws.upstream_ids(["fit_features"]))  # as after another training run
+    scorer = mq.IncrementalScorer(spark, data_dir, chain=chain)
+    assert spark_rows(scorer.table()) == want
+
+
 def test_stream_tag_counts_follow_revisions(spark, tmp_path):
     base = versions(spark)
     revised = base.where("row_id = '1' AND description = 'revised'").withColumn("features", F.array(F.lit("Doorman"), F.lit("Doorman")))
@@ -148,6 +198,13 @@ def test_stream_ingest_updates_rows_when_late_files_land(spark, tmp_path):
     assert spark_rows(st.run_stream_ingest_column_files(spark, str(data_dir)).select(*cols)) == batch
 
 
+def test_stream_ingest_leaves_out_ids_of_two_drops(spark, tmp_path):
+    data_dir = str(tmp_path)
+    files = files_frame(spark, [(0, "train", TRAIN_BODIES), (1, "train", {"price": TRAIN_BODIES["price"]}), (2, "train", {"price": "{"})])
+    files.write.parquet(f"{data_dir}/rental_files.parquet")
+    assert st.run_stream_ingest_column_files(spark, data_dir).count() == io.run_ingest_column_files(spark, data_dir).count() == 0
+
+
 def test_compaction_keeps_current_rows(spark, tmp_path):
     df = versions(spark)
     rows = df.collect()
@@ -155,7 +212,8 @@ def test_compaction_keeps_current_rows(spark, tmp_path):
     for i, part in enumerate((rows[:2], rows[2:4], rows[4:])):
         table.merge(spark.createDataFrame(part, df.schema), f"{i:03d}")
     before = spark_rows(table.read().select(*df.columns))
-    table.compact()
+    log, table = table, table.compact(str(tmp_path / "folded"))
+    assert spark_rows(log.read().select(*df.columns)) == before
     assert table.versions().select("batch").distinct().count() == 1
     assert spark_rows(table.read().select(*df.columns)) == before
     table.merge(spark.createDataFrame(rows[:1], df.schema), "100")
