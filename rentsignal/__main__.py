@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rentsignal.plans import io_queries, listing_queries, merge_queries, model_queries
+from rentsignal.plans import given_inputs, history_queries, io_queries, listing_queries, merge_queries, model_queries, past_queries
 from rentsignal.session import build_session
 from rentsignal.streaming import jobs as streaming_jobs
 
-_MODULES = (listing_queries, model_queries, io_queries, merge_queries, streaming_jobs)
+_MODULES = (listing_queries, model_queries, io_queries, merge_queries, history_queries, past_queries, given_inputs, streaming_jobs)
 
 
 def available_jobs() -> dict:

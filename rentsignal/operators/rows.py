@@ -11,7 +11,7 @@ def training_rows(rentals: DataFrame, key: str = "row_id") -> DataFrame:
     return rentals.dropDuplicates([key])
 
 
-def latest_per_key(df: DataFrame, key: str = "row_id", order: str = "received_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str] = "row_id", order: str = "received_at") -> DataFrame:
     """The row with the largest ``order`` value for every key.
 
     Rows equal in (key, order) are copies, so any of them may win.  The

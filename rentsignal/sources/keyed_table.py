@@ -41,7 +41,7 @@ def _stored(batch_id: str) -> str:
 class KeyedTable:
     """``schema`` is what a table without any rows yet is read as."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "row_id", order: str = "received_at", schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str] = "row_id", order: str = "received_at", schema: T.StructType | None = None):
         self.spark = spark
         self.path = path
         self.key = key

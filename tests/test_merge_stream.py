@@ -12,6 +12,7 @@ from fixtures import TRAIN_BODIES, files_frame, fresh_rows
 from oracle_helpers import spark_rows
 from rentsignal.operators.rows import current_rows
 from rentsignal.operators import model as mdl
+from rentsignal.plans import history_queries as hq
 from rentsignal.plans import io_queries as io
 from rentsignal.plans import listing_queries as lq
 from rentsignal.plans import merge_queries as mq
@@ -89,6 +90,25 @@ def test_later_deliveries_add_to_earlier_ones(spark, tmp_path):
         assert spark_rows(job(spark, data_dir)) == spark_rows(current_rows(df).select(*mq.CURRENT_COLUMNS))
 
 
+def test_a_late_version_takes_its_place_in_time(spark, tmp_path):
+    rows, data_dir = versions(spark).where("row_id = '1'"), str(tmp_path)
+    for part in ("description = 'revised'", "description = 'first'"):  # the older version comes last, alone
+        rows.where(part).coalesce(1).write.mode("overwrite").parquet(f"{data_dir}/fresh_rentals.parquet")
+        history = hq.run_listing_history(spark, data_dir).orderBy("version").collect()
+    later = T0 + dt.timedelta(days=3)
+    assert [(r["version"], r["received_at"], r["valid_to"], r["changed"]) for r in history] == [(1, T0, later, []), (2, later, None, ["description", "price"])]
+
+
+def test_building_turnover_counts_months_in_utc(spark):
+    sent = [(str(i % 2), "2025-03-31 23:30:00") for i in range(6)]
+    df = spark.createDataFrame(sent, "row_id string, at string").selectExpr("row_id", "timestamp(at || '+00:00') AS received_at", "'b' AS building_id")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert [tuple(r) for r in lq.building_turnover(df).collect()] == [("b", "2025-03", 6, 0, 4)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_streams_read_a_rewritten_file(spark, tmp_path):
     df, data_dir = versions(spark), tmp_path / "data"
     data_dir.mkdir()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rentsignal.plans import history_queries as hq
 from rentsignal.plans import listing_queries as lq
 from rentsignal.plans import past_queries as pq
 
@@ -43,6 +44,7 @@ CASES = {
     "description_tfidf": (lq.run_description_tfidf, lq.DESCRIPTION_TFIDF_SQL),
     "building_turnover": (lq.run_building_turnover, lq.BUILDING_TURNOVER_SQL),
     "point_in_time_encoding": (pq.run_point_in_time_encoding, pq.POINT_IN_TIME_SQL),
+    "listing_history": (hq.run_listing_history, hq.LISTING_HISTORY_SQL),
     "manager_leaderboard": (lq.run_manager_leaderboard, lq.MANAGER_LEADERBOARD_SQL),
 }
 
