@@ -2,9 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Most repeated keys that are sent to every task to tell repeats from other rows.
+MAX_REPEATED_KEYS = 500_000
+
+
+def among_repeats(df: DataFrame, choose: Callable[[DataFrame], DataFrame], key: str = "row_id", max_keys: int = MAX_REPEATED_KEYS) -> DataFrame:
+    """``choose(df)``, where ``choose`` picks one row for every key.
+
+    Whole listings are wide, and most have a key of their own.  Those stay where
+    they are; only rows with a repeated key are shuffled and sorted.  With more than
+    ``max_keys`` repeated keys all rows are.
+    """
+    repeated = df.groupBy(F.col(key).alias("_repeated")).count().where("count > 1").select("_repeated")
+    if repeated.limit(max_keys + 1).count() > max_keys:
+        return choose(df)
+    same = F.col(key).eqNullSafe(F.col("_repeated"))
+    lone, others = (df.join(F.broadcast(repeated), same, how) for how in ("left_anti", "left_semi"))
+    return lone.unionByName(choose(others))
+
 
 def training_rows(rentals: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per key.  Repeats of a labelled listing are identical copies."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rentsignal.operators import model as mdl
 from rentsignal.operators import geo, sampling
-from rentsignal.operators.rows import current_rows, training_rows
+from rentsignal.operators.rows import among_repeats, current_rows, training_rows
 from rentsignal.operators.validation import problems
 from rentsignal.plans.features import FeatureParams, featurize, fit_neighborhoods, fit_state, load_state, save_state
 from rentsignal.plans.workspace import Workspace, input_state
@@ -81,7 +81,7 @@ class Chain:
         self.ws = workspace or Workspace.for_data(spark, data_dir, inputs=("rentals",), parameters=parameters)
         self._given = workspace is not None
         self.forest: RandomForestClassificationModel | None = None  # as trained by this object
-        self._labelled = labelled or (lambda: training_rows(read_rentals(spark, data_dir)))
+        self._labelled = labelled or (lambda: among_repeats(read_rentals(spark, data_dir), training_rows))
         self._fresh = fresh or (lambda: current_rows(read_fresh_rentals(spark, data_dir)))
 
     # -- output locations ---------------------------------------------------

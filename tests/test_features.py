@@ -13,7 +13,7 @@ from fixtures import six_listings
 from rentsignal.functions import columns as C
 from rentsignal.operators import encoders as enc
 from rentsignal.operators import geo, sampling, tags
-from rentsignal.operators.rows import training_rows
+from rentsignal.operators.rows import among_repeats, current_rows, training_rows
 from rentsignal.plans.features import FeatureParams, featurize, fit_state, load_state, save_state
 
 SIX_PARAMS = FeatureParams(vocabulary_size=3, k=2)
@@ -204,6 +204,21 @@ def test_training_rows_drop_repeats(spark, six):
     assert training_rows(doubled).count() == 6
 
 
+def test_only_repeats_are_compared(spark):
+    rows = [("a", 1), ("b", 1), ("b", 3), ("b", 2), ("c", 5), (None, 1), (None, 2), ("d", 9)]
+    df = spark.createDataFrame(rows, "row_id string, received_at int")
+    seen = []
+
+    def choose(some):
+        seen.append(sorted(r["received_at"] for r in some.collect()))
+        return current_rows(some)
+
+    want = sorted(map(str, current_rows(df).collect()))
+    assert sorted(map(str, among_repeats(df, choose).collect())) == want
+    assert sorted(map(str, among_repeats(df, choose, max_keys=1).collect())) == want
+    assert seen == [[1, 1, 2, 2, 3], [1, 1, 1, 2, 2, 3, 5, 9]]
+
+
 def test_pipeline_stage_matches_featurize(spark, six, tmp_path):
     from pyspark.ml import Pipeline
 
