@@ -82,7 +82,7 @@ class Chain:
         self._given = workspace is not None
         self.forest: RandomForestClassificationModel | None = None  # as trained by this object
         self._labelled = labelled or (lambda: among_repeats(read_rentals(spark, data_dir), training_rows))
-        self._fresh = fresh or (lambda: current_rows(read_fresh_rentals(spark, data_dir)))
+        self._fresh = fresh or (lambda: among_repeats(read_fresh_rentals(spark, data_dir), current_rows))
 
     # -- output locations ---------------------------------------------------
 
