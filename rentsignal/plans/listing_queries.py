@@ -15,7 +15,7 @@ from rentsignal.functions import columns as C
 from rentsignal.operators import encoders as enc
 from rentsignal.operators import geo, sampling, tags
 from rentsignal.operators.lookups import attach_lookup, flag_seen
-from rentsignal.operators.rows import current_rows, training_rows
+from rentsignal.operators.rows import among_repeats, current_rows, training_rows
 from rentsignal.operators.validation import problems
 from rentsignal.plans.chain import Chain
 from rentsignal.plans.workspace import Workspace
@@ -619,6 +619,23 @@ def run_assign_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- description weights ----------------------------------------------------------------
 
 
+def term_counts(lists: DataFrame, key: str, values: str) -> DataFrame:
+    """(key, term, tf): how often each different string occurs in a row's list.
+
+    Equal strings are neighbours in the sorted list, and a run's length is the
+    distance to the start of the next one.  So no row leaves its task.  Strings must
+    not be empty.
+    """
+    ordered = lists.select(key, F.sort_array(values).alias("terms"))
+    placed = F.transform("terms", lambda term, i: F.struct(term.alias("term"), i.alias("at")))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("terms"))
+    first = F.zip_with(placed, before, lambda p, b: F.when(p["term"] != F.coalesce(b, F.lit("")), p))
+    starts = ordered.select(key, F.size("terms").alias("n"), F.filter(first, lambda p: p.isNotNull()).alias("starts"))
+    ends = F.concat(F.slice("starts.at", 2, F.col("n")), F.array("n"))
+    runs = starts.where("n > 0").select(key, F.inline(F.arrays_zip(F.col("starts.term").alias("term"), F.col("starts.at").alias("at"), ends.alias("end"))))
+    return runs.select(key, "term", (F.col("end") - F.col("at")).cast("bigint").alias("tf"))
+
+
 def description_tfidf(train: DataFrame) -> DataFrame:
     """tf-idf of every word piece of every non-null description.
 
@@ -629,9 +646,9 @@ def description_tfidf(train: DataFrame) -> DataFrame:
     """
     docs = train.where(F.col("description").isNotNull()).select("row_id", "description")
     m = docs.count()
-    terms = docs.select("row_id", F.explode(F.regexp_extract_all("description", F.lit(C.TOKEN_PIECE), 0)).alias("term"))
-    tf = terms.groupBy("row_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    pieces = docs.select("row_id", F.regexp_extract_all("description", F.lit(C.TOKEN_PIECE), 0).alias("pieces"))
+    tf = term_counts(pieces, "row_id", "pieces")
+    df = pieces.select(F.explode(F.array_distinct("pieces")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     joined = attach_lookup(tf, df, "term", "term", {"df": ("df", 0)})
     weight = F.col("tf").cast("double") * F.log((F.lit(m + 1.0)) / (F.col("df").cast("double") + F.lit(1.0)))
     return joined.select("row_id", "term", F.col("tf").cast("bigint"), F.col("df").cast("bigint"), weight.alias("tfidf"))
@@ -639,7 +656,7 @@ def description_tfidf(train: DataFrame) -> DataFrame:
 
 def run_description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf-idf weights of the training descriptions' word pieces."""
-    return description_tfidf(_train(spark, data_dir))
+    return description_tfidf(among_repeats(read_rentals(spark, data_dir).select("row_id", "description"), training_rows))
 
 
 DESCRIPTION_TFIDF_SQL = f"""WITH {TRAIN_CTE},

@@ -49,6 +49,14 @@ def test_jobs_have_no_python_nodes(spark, data_dir, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_terms_are_counted_where_their_description_lies(spark):
+    texts = [("a", "b a b, B <b>a</b>"), ("b", "..."), ("c", ""), ("d", None), ("e", "a")]
+    weights = lq.description_tfidf(spark.createDataFrame(texts, "row_id string, description string"))
+    assert "hashpartitioning(row_id" not in plan_of(weights)
+    got = {(r["row_id"], r["term"]): (r["tf"], r["df"]) for r in weights.collect()}
+    assert got == {("a", "b"): (4, 1), ("a", "a"): (2, 2), ("a", "B"): (1, 1), ("e", "a"): (1, 2)}
+
+
 def test_counts_read_only_the_columns_they_need(spark, data_dir):
     plan = plan_of(lq.run_class_counts(spark, data_dir))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
