@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -270,15 +271,18 @@ SCHEMES = {
 }
 
 
-def compare_schemes(train: DataFrame, holdout: DataFrame, params: mdl.ForestParams, folder: str) -> DataFrame:
+def compare_schemes(
+    train: DataFrame, holdout: DataFrame, params: mdl.ForestParams, folder: str, trained: dict[str, RandomForestClassificationModel] | None = None
+) -> DataFrame:
     """Confusion cells, accuracy and log loss on ``holdout`` of a forest per scheme, trained on ``train``.
 
     Chances are corrected for the scheme's class mix before they are judged.  The
-    scored rows of each scheme are written under ``folder``.
+    scored rows of each scheme are written under ``folder``.  ``trained`` holds the
+    forests of schemes that were trained on the same rows with ``params`` before.
     """
-    spark, results = train.sparkSession, []
+    spark, results, trained = train.sparkSession, [], trained or {}
     for name, (rebalance, weights) in SCHEMES.items():
-        forest = mdl.train_forest(rebalance(train), params)
+        forest = trained.get(name) or mdl.train_forest(rebalance(train), params)
         save_table(mdl.class_chances(forest, holdout, list(weights), ["row_id", "label"]), f"{folder}/{name}")
         scored = load_table(spark, f"{folder}/{name}")
         loss = mdl.log_loss(scored).first()["log_loss"]
@@ -290,7 +294,8 @@ def run_compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ways to rebalance the training classes, judged on the same unseen listings."""
     ws = leak_free_parts(spark, data_dir)
     train, holdout = (load_table(spark, ws.path(f"{side}_features")) for side in ("fit", "holdout"))
-    return compare_schemes(train, holdout, mdl.ForestParams(), ws.path("schemes"))
+    oversampled = mdl.load_forest(ws.path("forest"))
+    return compare_schemes(train, holdout, mdl.ForestParams(), ws.path("schemes"), {"oversample": oversampled})
 
 
 # -- reports -----------------------------------------------------------------------------

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentsignal.operators import model as mdl
+from rentsignal.operators import sampling
 from rentsignal.operators.importance import shuffle_slots, slot_importance
 from rentsignal.operators.rows import current_rows, training_rows
 from rentsignal.plans.chain import Chain, ChainParams
@@ -142,3 +143,14 @@ def test_schemes_are_judged_on_the_same_rows(spark, chain, tmp_path):
         chance = [max((r["low"], r["medium"], r["high"])[int(r["label"])], 1e-15) for r in scored]
         assert own[0]["log_loss"] == pytest.approx(-sum(map(math.log, chance)) / len(chance))
         assert own[0]["accuracy"] == pytest.approx(sum(r["label"] == r["prediction"] for r in scored) / len(scored))
+
+
+def test_a_trained_scheme_is_not_trained_again(spark, chain, tmp_path, monkeypatch):
+    rows = chain.table("train_features")
+    train, holdout = rows.where("hash(row_id) % 3 != 0"), rows.where("hash(row_id) % 3 = 0")
+    want = as_set(compare_schemes(train, holdout, SMALL.forest, f"{tmp_path}/all"))
+    forest = mdl.train_forest(sampling.rebalance(train), SMALL.forest)
+    trained, fit = [], mdl.train_forest
+    monkeypatch.setattr(mdl, "train_forest", lambda *given: trained.append(1) or fit(*given))
+    assert as_set(compare_schemes(train, holdout, SMALL.forest, f"{tmp_path}/two", {"oversample": forest})) == want
+    assert len(trained) == 2
