@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentsignal.operators import forest
 from rentsignal.operators.tags import FLAG_COLUMNS
 from rentsignal.session import work_root
+from rentsignal.sources.artifacts import load_table, save_table
 
 #: Feature slots in vector order; slot i is LibSVM index i + 1.
 SLOT_COLUMNS = (
@@ -56,14 +59,9 @@ class ForestParams:
     feature_subset: str = "sqrt"
     seed: int = 42
     arities: dict = field(default_factory=lambda: dict(FOREST_ARITIES))
-    max_memory_mb: int = 256
-    #: Keep each row's current node per tree between levels instead of
-    #: walking every tree from its root again; about 40% faster at depth 10.
-    cache_node_ids: bool = True
-    checkpoint_interval: int = 10
-    #: Least number of partitions the rows are spread over, and most rows of one, about.
-    partitions: int = 8
-    partition_rows: int = 100_000
+    #: The rows are spread over a multiple of this many partitions, with about as many rows in one at most.
+    partitions: int = 12
+    partition_rows: int = 1_000_000
 
 
 def with_categorical_metadata(df: DataFrame, arities: dict[str, int], label: str | None = "label") -> DataFrame:
@@ -89,29 +87,37 @@ def slot_array(df: DataFrame, vector: str = VECTOR, alias: str = "features") ->
 def train_forest(train: DataFrame, params: ForestParams = ForestParams(), label: str = "label") -> RandomForestClassificationModel:
     """Fit the forest on rows holding the slot columns and a label.
 
-    Bootstrap draws and split candidates depend on which rows share a partition
-    and in which order.  Both follow from the rows alone, so the same rows and
-    seed give the same forest on any cluster.
+    Bootstrap draws depend on which rows share a partition and in which order.
+    Both follow from the rows alone, so the same rows and seed give the same
+    forest on any cluster.
     """
+    spark = train.sparkSession
     rows = train.select(label, *SLOT_COLUMNS)
-    work_root(rows.sparkSession)
-    partitions = max(params.partitions, -(-rows.count() // params.partition_rows))
-    rows = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
-    data = assemble(rows, params.arities, label=label)
-    estimator = RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol=label,
-        numTrees=params.num_trees,
-        maxDepth=params.max_depth,
-        maxBins=params.max_bins,
-        impurity=params.impurity,
-        featureSubsetStrategy=params.feature_subset,
-        seed=params.seed,
-        maxMemoryInMB=params.max_memory_mb,
-        cacheNodeIds=params.cache_node_ids,
-        checkpointInterval=params.checkpoint_interval,
-    )
-    return estimator.fit(data)
+    count = rows.count()
+    if not count:
+        raise ValueError("there are no rows to train on")
+    partitions = params.partitions * max(1, -(-count // (params.partitions * params.partition_rows)))
+    rows = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns).persist()
+    continuous = [name for name in SLOT_COLUMNS if name not in params.arities]
+    limits = forest.bin_limits(rows, continuous, params.max_bins, count, params.seed)
+    bins = forest.Bins(SLOT_COLUMNS, params.arities, limits, NUM_CLASSES)
+    folder = f"{work_root(spark)}/rentsignal/forests/{uuid.uuid4().hex}"
+    save_table(forest.binned(rows, label, bins), f"{folder}/rows")
+    rows.unpersist()
+    subset = forest.SUBSETS[params.feature_subset](WIDTH)
+    trees = forest.grow(load_table(spark, f"{folder}/rows"), bins, params.num_trees, params.max_depth, subset, params.impurity, params.seed)
+    settings = {
+        "featuresCol": VECTOR,
+        "labelCol": label,
+        "numTrees": params.num_trees,
+        "maxDepth": params.max_depth,
+        "maxBins": params.max_bins,
+        "impurity": params.impurity,
+        "featureSubsetStrategy": params.feature_subset,
+        "seed": params.seed,
+    }
+    forest.write_forest(spark, trees, bins, params.impurity, settings, f"{folder}/model")
+    return load_forest(f"{folder}/model")
 
 
 def predict(model: RandomForestClassificationModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
