@@ -8,12 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentsignal.operators import forest
 from rentsignal.operators.tags import FLAG_COLUMNS
+from rentsignal.operators.votes import read_trees, vote_column, with_class
 from rentsignal.session import work_root
 from rentsignal.sources.artifacts import load_table, save_table
 
@@ -120,12 +121,21 @@ def train_forest(train: DataFrame, params: ForestParams = ForestParams(), label:
     return load_forest(f"{folder}/model")
 
 
+def with_votes(model: RandomForestClassificationModel, data: DataFrame, votes: str = "votes") -> DataFrame:
+    """Add the forest's votes for each class, and its ``prediction``, to rows with packed slots."""
+    spark = data.sparkSession
+    if not hasattr(model, "tree_arrays"):  # not from load_forest()
+        folder = f"{work_root(spark)}/rentsignal/forests/{uuid.uuid4().hex}/model"
+        save_forest(model, folder)
+        model.tree_arrays = read_trees(spark, folder)
+    return with_class(data.withColumn(votes, vote_column(spark, model.tree_arrays, vector_to_array(VECTOR))), votes, "prediction")
+
+
 def predict(model: RandomForestClassificationModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The forest's class for every row, with the ``keep`` columns carried along."""
     keep = keep or []
     data = assemble(df.select(*keep, *[c for c in SLOT_COLUMNS if c not in keep]))
-    scored = model.setFeaturesCol(VECTOR).setPredictionCol("prediction").transform(data)
-    return scored.select(*keep, F.col("prediction").cast("double").alias("prediction"))
+    return with_votes(model, data).select(*keep, "prediction")
 
 
 def class_chances(model: RandomForestClassificationModel, df: DataFrame, weights: list[float], keep: list[str]) -> DataFrame:
@@ -136,12 +146,18 @@ def class_chances(model: RandomForestClassificationModel, df: DataFrame, weights
     """
     data = assemble(df.select(*keep, *[c for c in SLOT_COLUMNS if c not in keep]))
     by_class = F.array(*map(F.lit, weights))
-    parts = F.transform(vector_to_array("shares"), lambda share, i: share / by_class[i])
+    parts = F.transform(shares_of("votes"), lambda share, i: share / by_class[i])
     total = F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
-    scored = model.setFeaturesCol(VECTOR).setPredictionCol("prediction").setProbabilityCol("shares").transform(data).withColumn("parts", parts)
+    scored = with_votes(model, data).withColumn("parts", parts)
     return scored.select(*keep, *((F.col("parts")[i] / total).alias(name) for i, name in enumerate(("low", "medium", "high"))), "prediction")
 
 
+def shares_of(votes: str) -> Column:
+    """Votes as shares of their sum."""
+    total = F.aggregate(votes, F.lit(0.0), lambda a, b: a + b)
+    return F.transform(votes, lambda v: v / total)
+
+
 def log_loss(scored: DataFrame, label: str = "label") -> DataFrame:
     """One row: the mean of ``-ln(p)``, where p is the chance given to a row's own label, at least 1e-15."""
     own = F.array("low", "medium", "high")[F.col(label).cast("int")]
@@ -158,7 +174,9 @@ def save_forest(model: RandomForestClassificationModel, path: str) -> None:
 
 
 def load_forest(path: str) -> RandomForestClassificationModel:
-    return RandomForestClassificationModel.load(path)
+    model = RandomForestClassificationModel.load(path)
+    model.tree_arrays = read_trees(SparkSession.active(), path)
+    return model
 
 
 def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

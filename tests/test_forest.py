@@ -6,6 +6,8 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from rentsignal.operators import model as mdl
 
@@ -43,3 +45,14 @@ def test_the_first_split_is_the_best_one(rows):
 
     best = min(range(39), key=lambda p: spread([r for r in data if r["price"] <= p]) + spread([r for r in data if r["price"] > p]))
     assert f"(feature {mdl.SLOT_COLUMNS.index('price')} <= {best + 0.5})" in stump.toDebugString
+
+
+def test_votes_are_those_of_the_saved_model_and_tasks_don_t_carry_it(rows):
+    model = mdl.train_forest(rows, mdl.ForestParams(num_trees=20, max_depth=6))
+    # Some values lie on a limit, others are no category.
+    odd = rows.withColumn("created_hour", F.col("created_hour") * 1.5).withColumn("tag_03", F.col("tag_03") * 2).withColumn("price", F.col("price") + 0.5)
+    data = mdl.assemble(rows.unionByName(odd), label=None)
+    want = model.setFeaturesCol(mdl.VECTOR).transform(data).select("listing_id", "price", vector_to_array("rawPrediction"), "prediction")
+    scored = mdl.with_votes(model, data).select("listing_id", "price", "votes", "prediction")
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, want.collect()))
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
