@@ -18,11 +18,12 @@ from dataclasses import asdict
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from rentsignal.operators.geo import Box
-from rentsignal.operators.model import SLOT_COLUMNS, VECTOR
+from rentsignal.operators.model import SLOT_COLUMNS, VECTOR, load_forest, save_forest, shares_of, with_votes
 from rentsignal.plans.features import FeatureParams, FeatureState, featurize, fit_state, load_state, save_state
 
 
@@ -78,6 +79,40 @@ class FeaturesReader(MLReader[ListingFeaturesModel]):
         return ListingFeaturesModel(load_state(self.sparkSession, f"{path}/state", params), settings["with_label"])
 
 
+class InterestForest(Model, MLWritable, MLReadable["InterestForest"]):
+    """Adds a forest's votes, class shares and ``prediction`` to rows with packed slots."""
+
+    def __init__(self, forest: RandomForestClassificationModel):
+        super().__init__()
+        self.forest = forest
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        voted = with_votes(self.forest, dataset)
+        return voted.withColumns({"rawPrediction": array_to_vector("votes"), "probability": array_to_vector(shares_of("votes"))}).drop("votes")
+
+    def write(self) -> MLWriter:
+        return ForestWriter(self)
+
+    @classmethod
+    def read(cls) -> "ForestReader":
+        return ForestReader()
+
+
+class ForestWriter(MLWriter):
+    def __init__(self, model: InterestForest):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        save_forest(self.model.forest, f"{path}/forest")
+
+
+class ForestReader(MLReader[InterestForest]):
+    def load(self, path: str) -> InterestForest:
+        return InterestForest(load_forest(f"{path}/forest"))
+
+
 def slot_assembler(output: str = VECTOR) -> VectorAssembler:
     """Packs the slot columns into one vector, in slot order."""
     return VectorAssembler(inputCols=SLOT_COLUMNS, outputCol=output)
@@ -85,7 +120,7 @@ def slot_assembler(output: str = VECTOR) -> VectorAssembler:
 
 def interest_model(state: FeatureState, forest: RandomForestClassificationModel) -> PipelineModel:
     """One model from raw listings to ``prediction``, with the slots on the way."""
-    return PipelineModel([ListingFeaturesModel(state), slot_assembler(), forest.setFeaturesCol(VECTOR).setPredictionCol("prediction")])
+    return PipelineModel([ListingFeaturesModel(state), slot_assembler(), InterestForest(forest)])
 
 
 def score_with_model(spark: SparkSession, path: str, listings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from rentsignal.operators import model as mdl
+from rentsignal.plans.pipeline import InterestForest
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,11 @@ def test_votes_are_those_of_the_saved_model_and_tasks_don_t_carry_it(rows):
     scored = mdl.with_votes(model, data).select("listing_id", "price", "votes", "prediction")
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, want.collect()))
     assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_pipeline_stage_adds_what_the_saved_model_adds(rows, tmp_path):
+    model = mdl.train_forest(rows, mdl.ForestParams(num_trees=5, max_depth=4))
+    InterestForest(model).write().save(f"{tmp_path}/stage")
+    data, names = mdl.assemble(rows), ["listing_id", "rawPrediction", "probability", "prediction"]
+    want = model.setFeaturesCol(mdl.VECTOR).transform(data).select(names).collect()
+    assert sorted(InterestForest.load(f"{tmp_path}/stage").transform(data).select(names).collect()) == sorted(want)
