@@ -23,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentsignal.operators.votes import descend
+
 #: How many slots a node may choose from, of n.
 SUBSETS = {
     "auto": lambda n: math.ceil(math.sqrt(n)),
@@ -167,28 +169,37 @@ def best_splits(counts: np.ndarray, categorical: np.ndarray, impurity: str) -> t
     return slot, goes_right, gain, left[each, slot, last].astype(np.int64)
 
 
-def count_classes(codes: np.ndarray, uses: np.ndarray, slot: np.ndarray, right: np.ndarray, open_nodes: np.ndarray, chosen: np.ndarray, bins: Bins, step: int = 16_384) -> np.ndarray:
+def count_classes(codes: np.ndarray, uses: np.ndarray, slot: np.ndarray, right: np.ndarray, open_nodes: np.ndarray, chosen: np.ndarray, bins: Bins, step: int = 8_192) -> np.ndarray:
     """(chosen slot, open node, bin and class): how many rows of one level, counted as often as a tree ``uses`` them."""
     width, levels = bins.count * bins.classes, len(open_nodes).bit_length() - 1
-    slot, turns = np.maximum(slot, 0).astype(np.int64), np.repeat(right, bins.classes, axis=1).astype(np.uint8).ravel()
+    slot, above = np.maximum(slot, 0).astype(np.int64), len(slot)
+    following = (2 * np.arange(above)[:, None] + 1 + np.repeat(right, bins.classes, axis=1)).ravel()
     place, size = (np.cumsum(open_nodes) - 1) * width, int(open_nodes.sum()) * width
     chosen = np.ascontiguousarray(chosen.T)
-    rows = np.repeat(np.arange(len(uses)), uses)
-    cells, done = np.empty((len(chosen), len(rows)), np.int64), 0
+    rows = np.flatnonzero(uses)
+    cells, weights, done = np.empty((len(chosen), len(rows)), np.int64), np.empty(len(rows)), 0
     for first in range(0, len(rows), step):  # few enough to stay in the processor's cache
-        start = rows[first : first + step] * len(bins.slots)
-        node = np.zeros(len(start), np.int64)
-        for above in range(levels):
-            at = node + (2**above - 1)
-            code = codes.take(start + slot.take(at, mode="clip"), mode="clip")
-            node = 2 * node + turns.take(at * width + code, mode="clip")
+        some = rows[first : first + step]
+        start, n = some * len(bins.slots), uses.take(some)
+        node = descend(codes, start, slot, following, width, levels) - above
         stay = open_nodes[node]
-        start, node = start[stay], node[stay]
+        if not stay.all():
+            start, node, n = start[stay], node[stay], n[stay]
         cell = place.take(node, mode="clip")
         for i, own in enumerate(chosen):
-            cells[i, done : done + len(node)] = cell + codes.take(start + own.take(node, mode="clip"), mode="clip")
+            at = own.take(node, mode="clip")
+            at += start
+            np.add(cell, codes.take(at, mode="clip"), out=cells[i, done : done + len(node)])
+        weights[done : done + len(node)] = n
         done += len(node)
-    return np.array([np.bincount(c[:done], minlength=size) for c in cells]).astype(np.uint32)
+    return np.array([np.bincount(c[:done], weights[:done], size) for c in cells]).astype(np.uint32)
+
+
+def without_repeats(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that differ from the one before, and where they were.  Copies of a row lie side by side."""
+    rows = codes.reshape(-1, width)
+    first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1)))
+    return rows[first].ravel(), first
 
 
 def grow(parts: DataFrame, bins: Bins, trees: int, depth: int, subset: int, impurity: str, seed: int) -> Trees:
@@ -204,10 +215,12 @@ def grow(parts: DataFrame, bins: Bins, trees: int, depth: int, subset: int, impu
             slot, right, open_nodes = shared.value
             for part, packed in ((p, c) for b in batches for p, c in zip(b["part"].to_pylist(), b["codes"])):
                 codes = np.frombuffer(packed.as_buffer(), bins.kind)
-                uses = np.ones(len(codes) // len(bins.slots), np.uint8)
+                draws = np.ones(len(codes) // len(bins.slots), np.uint8)
+                codes, places = without_repeats(codes, len(bins.slots))
                 for tree in np.flatnonzero(open_nodes.any(1)).tolist():
                     if trees > 1:
-                        uses = USES[np.random.default_rng([seed, tree, part]).integers(0, 65536, len(uses), np.uint16)]
+                        draws = USES[np.random.default_rng([seed, tree, part]).integers(0, 65536, len(draws), np.uint16)]
+                    uses = np.add.reduceat(draws, places, dtype=np.int64)
                     chosen = choices(seed, tree, level, len(bins.slots), subset)
                     found = count_classes(codes, uses, slot[tree], right[tree], open_nodes[tree], chosen, bins)
                     yield pa.RecordBatch.from_pydict({"tree": pa.array([tree], pa.int32()), "counts": pa.array([found.tobytes()], pa.binary())})

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from rentsignal.operators import forest
 from rentsignal.operators import model as mdl
 from rentsignal.plans.pipeline import InterestForest
 
@@ -65,3 +67,13 @@ def test_the_pipeline_stage_adds_what_the_saved_model_adds(rows, tmp_path):
     data, names = mdl.assemble(rows), ["listing_id", "rawPrediction", "probability", "prediction"]
     want = model.setFeaturesCol(mdl.VECTOR).transform(data).select(names).collect()
     assert sorted(InterestForest.load(f"{tmp_path}/stage").transform(data).select(names).collect()) == sorted(want)
+
+
+def test_copies_of_a_row_are_counted_together():
+    bins = forest.Bins(["a", "b"], {"a": 3, "b": 3}, {}, 2)
+    codes = np.array([[0, 2], [0, 2], [0, 2], [5, 3], [0, 2]], np.uint8)
+    once, places = forest.without_repeats(codes.ravel(), 2)
+    assert once.tolist() == [0, 2, 5, 3, 0, 2] and places.tolist() == [0, 3, 4]
+    uses = np.add.reduceat(np.array([200, 100, 0, 1, 2], np.uint8), places, dtype=np.int64)
+    found = forest.count_classes(once, uses, np.empty(0, np.int16), np.empty((0, 3), bool), np.array([True]), np.array([[0, 1]]), bins)
+    assert found.tolist() == [[302, 0, 0, 0, 0, 1], [0, 0, 302, 1, 0, 0]]
