@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from rentsignal.llm.repeats import RepeatSettings, remove_passages, remove_repea
 from rentsignal.llm.repetition import repetition_report
 from rentsignal.llm.scoring import score_texts
 from rentsignal.llm.subwords import WordIds, tokenizer_path
-from rentsignal.llm.transducer import Decoder, MergedWords
+from rentsignal.llm.transducer import Decoder, MergedWords, MergeList, merged_words
 
 SCHEMA = "doc_id bigint, text string, row string, anchor bigint"
 draw = random.Random(4)
@@ -155,11 +156,23 @@ def test_streamed_ids_and_decoding():
     symbols = list("thanoningerstion" * 20)
     symbols[-1] += merges.end
     assert list(merges.stream(symbols)) == merges.merge(symbols)
+    assert next(merges.stream(cycle("thanoningerstion"))) == merges.merge(symbols)[0]
     decoder, library = Decoder(merges), Tokenizer.from_file(tokenizer_path())
     ids = library.encode("naïve 日本 words", add_special_tokens=False).ids
     assert "".join(map(decoder.feed, ids)) + decoder.finish() == "naïve 日本 words "
 
 
+def test_pieces_of_several_words_are_streamed_once(monkeypatch):
+    merges, streamed = MergeList(tokenizer_path()), []
+    stream = merges.stream
+    monkeypatch.setattr(merges, "stream", lambda symbols: streamed.append(symbols) or stream(symbols))
+    library = Tokenizer.from_file(tokenizer_path())
+    for word in ("wending7707", "70wending-7"):
+        assert merges.encode_word(word) == library.encode(word, add_special_tokens=False).ids
+    assert len(streamed) == 4  # the letters, 7, 0 and -
+    assert merged_words(tokenizer_path()) is merged_words(tokenizer_path())  # tasks of a worker share what it knows
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(draw.choice(w) for _ in range(40)), lang) for i in range(60) for lang, w in (("en", ["the", "which", "house", "thing"]), ("de", ["der", "welche", "straße", "schön"]))]
     model = train_languages(spark.createDataFrame([*rows, (0, None, "en"), (1, "x", None)], "doc_id bigint, text string, lang string"))
